@@ -232,12 +232,18 @@ def _has_ancestor(node: Node, tag: str, stop: Node) -> bool:
     return False
 
 
-def read_cards_by_path(html: str | None, anchors: tuple, fields: dict, retry: dict) -> list[dict]:
-    """Cards addressed by paths of child steps (tag, index or None) from the
-    element ``#main-content``: ``anchors`` leads to the anchors, ``fields``
-    maps a field to a path below an anchor. When title, price and
-    neighbourhood are all empty, ``retry`` paths (descendant searches under
-    the info wrapper) are tried, and the time only if it is empty too."""
+def read_cards_by_path(html: str | None, anchors: tuple, fields: dict, retry: dict,
+                       retry_base: tuple) -> list[dict]:
+    """Cards addressed by caller-supplied paths.
+
+    A path is a tuple of steps ``(axis, tag, index)``: axis ``"child"`` or
+    ``"desc"`` (any depth), ``index`` the 1-based position among same-tag
+    siblings or None for all, as in XPath ``div[2]`` / ``.//time``. ``anchors``
+    starts at the element with id ``main-content``; field paths start at an
+    anchor, and the first match gives the trimmed text ('' when absent). When
+    title, price and neighbourhood are all empty the ``retry`` paths are tried
+    under the ``retry_base`` element of the anchor, the time only if it is
+    empty too. ``href`` is the raw attribute (None when absent)."""
     root = parse(html)
     if root is None:
         return []
@@ -245,46 +251,42 @@ def read_cards_by_path(html: str | None, anchors: tuple, fields: dict, retry: di
     if main is None:
         return []
     out = []
-    for anchor in _walk(main, anchors):
-        row = {k: _text(next(iter(_walk(anchor, p)), None)) for k, p in fields.items()}
+    for anchor in follow(main, anchors):
+        row = {k: _text(next(iter(follow(anchor, p)), None)) for k, p in fields.items()}
         if not (row.get("title") or row.get("price") or row.get("neighborhood")):
+            base = next(iter(follow(anchor, retry_base)), None)
             for k, p in retry.items():
                 if k == "time_text" and row.get(k):
                     continue
-                row[k] = _text(_descendant(anchor, p))
+                row[k] = _text(next(iter(follow(base, p)), None)) if base is not None else ""
         row["href"] = anchor.attrs.get("href")
         out.append(row)
     return out
 
 
-def _walk(node: Node, path: tuple):
-    """Follow child steps ``(tag, i)``: the i-th child element with that tag
-    (1-based, as in XPath), or every such child when i is None."""
+def _nth_ok(node: Node, index) -> bool:
+    if index is None:
+        return True
+    same = node.parent.child_elements(node.tag) if node.parent is not None else [node]
+    return 0 < index <= len(same) and same[index - 1] is node
+
+
+def follow(node: Node, path: tuple) -> list[Node]:
+    """Elements reached from ``node`` by ``path`` (see ``read_cards_by_path``),
+    in document order."""
     current = [node]
-    for tag, index in path:
-        nxt = []
+    for axis, tag, index in path:
+        nxt, seen = [], set()
         for n in current:
-            kids = n.child_elements(tag)
-            if index is None:
-                nxt.extend(kids)
-            elif 0 < index <= len(kids):
-                nxt.append(kids[index - 1])
+            pool = n.child_elements() if axis == "child" else list(n.elements())
+            for m in pool:
+                if (tag is None or m.tag == tag) and _nth_ok(m, index) and id(m) not in seen:
+                    seen.add(id(m))
+                    nxt.append(m)
         current = nxt
     return current
 
 
-def _descendant(node: Node, path: tuple):
-    """First element reached by ``path`` whose first step may be anywhere below."""
-    first_tag = path[0][0]
-    for start in node.elements():
-        if start.tag != first_tag:
-            continue
-        found = _walk(start, ((None, None),) * 0 + path[1:]) if len(path) > 1 else [start]
-        if found:
-            return found[0]
-    return None
-
-
 # --- marketplace item pages --------------------------------------------------
 
 DETAIL_FIELDS = ("title", "description", "image_count", "seller_nickname", "location",

@@ -149,22 +149,27 @@ def cap_list_batches(df: DataFrame, target: int = TARGET_CARDS) -> DataFrame:
     return df.join(batch_acceptance(df, target), ["list_id", "batch_no"], "left_semi")
 
 
-def running_index(df: DataFrame, group: list[str], order_col: str,
+def running_index(df: DataFrame, group: list[str], order: list[str] | str,
                   name: str = "idx", chunk: int = RANK_CHUNK) -> DataFrame:
-    """0-based position of each row within ``group`` ordered by the integer
-    column ``order_col`` (unique within the group).
-
-    A plain ``row_number`` over the group would put a hot group in one task.
-    Instead rows are cut into chunks of ``order_col div chunk``; a window
-    numbers rows inside each chunk and the counts of earlier chunks, taken from
-    a small per-chunk table, are added as an offset."""
-    keyed = df.withColumn("_chunk", F.floor(F.col(order_col) / F.lit(chunk)))
-    sizes = keyed.groupBy(*group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    w_off = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(
+    """0-based position of each row within ``group`` (may be empty: the whole
+    table) in the order of ``order``, whose last column is an integer and
+    whose columns together are unique within the group.
+
+    A plain ``row_number`` over the group would put a hot group (or the whole
+    table) in one task. Instead rows are cut into chunks by the leading order
+    columns and ``last div chunk``; a window numbers rows inside each chunk, and
+    the sizes of earlier chunks, taken from a small per-chunk table, are added
+    as an offset."""
+    order = [order] if isinstance(order, str) else list(order)
+    lead, last = order[:-1], order[-1]
+    keyed = df.withColumn("_chunk", F.floor(F.col(last) / F.lit(chunk)))
+    ckey = [*group, *lead, "_chunk"]
+    sizes = keyed.groupBy(*ckey).agg(F.count(F.lit(1)).alias("_n"))
+    w_off = Window.partitionBy(*group).orderBy(*lead, "_chunk").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(w_off), F.lit(0))).drop("_n")
-    w_in = Window.partitionBy(*group, "_chunk").orderBy(order_col)
-    return (keyed.join(offsets, [*group, "_chunk"])
+    w_in = Window.partitionBy(*ckey).orderBy(last)
+    return (keyed.join(offsets, ckey)
             .withColumn(name, (F.col("_off") + F.row_number().over(w_in) - 1).cast("int"))
             .drop("_chunk", "_off"))
 
