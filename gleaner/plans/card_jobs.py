@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.functions.listing import BADGES_FULL, BADGES_SOLD, normalize_status, parse_price
+from gleaner.functions.urls import search_url
 from gleaner.operators import cards as C
 from gleaner.operators import details as D
 from gleaner.operators.upsert import listing_table, merge_cards
@@ -35,6 +36,11 @@ def query_normalize_status(spark: SparkSession, root: str) -> DataFrame:
         normalize_status("badge", BADGES_SOLD).alias("status_sold"))
 
 
+def query_build_search_urls(spark: SparkSession, root: str) -> DataFrame:
+    specs = read_table(spark, root, "search_specs")
+    return specs.select("spec_id", search_url("keyword", "min_price", "max_price").alias("search_url"))
+
+
 def query_filter_valid_cards(spark: SparkSession, root: str) -> DataFrame:
     return C.filter_valid_cards(read_cards(spark, root)).select("list_id", "pos", "title", "url")
 

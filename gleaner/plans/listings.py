@@ -34,14 +34,31 @@ def accepted_unique_cards(cards: DataFrame, target: int = C.TARGET_CARDS) -> Dat
     return C.dedup_by_url(C.filter_valid_cards(C.cap_list_batches(cards, target)))
 
 
-def _finish(df: DataFrame, columns) -> DataFrame:
+# Added by ``with_order``: the list category was blank, so the card is written
+# after the cards of known categories of its list.
+ORDER_FLAG = "list_category_blank"
+
+
+def _mark_order(df: DataFrame) -> DataFrame:
+    return df.withColumn(ORDER_FLAG, empty_if_null("category") == "")
+
+
+def _finish(df: DataFrame, columns, with_order: bool = False) -> DataFrame:
     text = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
-    return df.select(*[empty_if_null(c).alias(c) if c in text else F.col(c) for c in columns])
+    cols = list(columns) + ([ORDER_FLAG] if with_order else [])
+    return df.select(*[empty_if_null(c).alias(c) if c in text else F.col(c) for c in cols])
+
+
+def export_order() -> list:
+    """Row order of an export: per list, known list categories first, then
+    blank ones, each in list order."""
+    return [F.col("list_id"), F.col(ORDER_FLAG), F.col("pos")]
 
 
 def listings_full(cards: DataFrame, details: DataFrame, allowed=DEFAULT_CATEGORIES,
                   no_filter: bool = False, keyword: str | None = None,
-                  min_price: int | None = None, max_price: int | None = None) -> DataFrame:
+                  min_price: int | None = None, max_price: int | None = None,
+                  with_order: bool = False) -> DataFrame:
     """14-field listing table of allowed categories (full merge rules).
 
     ``keyword`` and the price bounds stand in for the filtering a search page
@@ -50,47 +67,48 @@ def listings_full(cards: DataFrame, details: DataFrame, allowed=DEFAULT_CATEGORI
     if min_price is not None or max_price is not None:
         df = C.filter_price_range(df, min_price, max_price).drop("price_won")
     df = C.with_status(df, BADGES_FULL)
-    df = C.prefilter_category(df, allowed, no_filter)
+    df = _mark_order(C.prefilter_category(df, allowed, no_filter))
     df = D.enrich_full(df, details)
     if keyword:
         df = C.filter_keyword(df, keyword)
     df = C.postfilter_category(df, allowed, no_filter)
-    return _finish(df, FULL_COLUMNS)
+    return _finish(df, FULL_COLUMNS, with_order)
 
 
 def listings_slim(cards: DataFrame, details: DataFrame, allowed=DEFAULT_CATEGORIES,
                   no_filter: bool = False, keyword: str | None = None,
-                  min_price: int | None = None, max_price: int | None = None) -> DataFrame:
+                  min_price: int | None = None, max_price: int | None = None,
+                  with_order: bool = False) -> DataFrame:
     """6-field listing table (slim merge: detail title, location and category
     replace the card's only when non-empty)."""
     df = accepted_unique_cards(cards)
     if min_price is not None or max_price is not None:
         df = C.filter_price_range(df, min_price, max_price).drop("price_won")
     df = C.with_status(df, BADGES_FULL)
-    df = C.prefilter_category(df, allowed, no_filter)
+    df = _mark_order(C.prefilter_category(df, allowed, no_filter))
     df = D.enrich_slim(df, details)
     if keyword:
         df = C.filter_keyword(df, keyword)
     df = C.postfilter_category(df, allowed, no_filter)
-    return _finish(df, SLIM_COLUMNS)
+    return _finish(df, SLIM_COLUMNS, with_order)
 
 
 def listings_sold(cards: DataFrame, details: DataFrame, allowed=DEFAULT_CATEGORIES,
                   no_filter: bool = False, keyword: str | None = None,
                   sold_only: bool = True, min_price: int | None = SOLD_MIN_PRICE,
-                  max_price: int | None = None) -> DataFrame:
+                  max_price: int | None = None, with_order: bool = False) -> DataFrame:
     """Sold listings of at least ``min_price`` won in the allowed categories."""
     df = accepted_unique_cards(cards)
     df = C.with_status(df, BADGES_SOLD)
     if sold_only:
         df = df.where(F.col("status").isin(*SOLD_STATUSES))
     df = C.filter_price_range(df, min_price, max_price).drop("price_won")
-    df = C.prefilter_category(df, allowed, no_filter)
+    df = _mark_order(C.prefilter_category(df, allowed, no_filter))
     df = D.enrich_slim(df, details)
     if keyword:
         df = C.filter_keyword(df, keyword)
     df = C.postfilter_category(df, allowed, no_filter)
-    return _finish(df, SLIM_COLUMNS)
+    return _finish(df, SLIM_COLUMNS, with_order)
 
 
 def funnel_counts(cards: DataFrame, details: DataFrame, allowed=DEFAULT_CATEGORIES,

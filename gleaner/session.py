@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import Column, SparkSession
@@ -47,7 +48,12 @@ def work_dir(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        # A single-machine session (tests, notebooks): a fresh local folder is shared
+        # by every executor thread, so it serves as the work folder.
+        path = tempfile.mkdtemp(prefix="gleaner-work-")
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -36,3 +36,8 @@ def read_bytes(spark: SparkSession, path: str, limit: int = 1 << 20) -> bytes:
         return bytes(buf[: max(n, 0)])
     finally:
         stream.close()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
