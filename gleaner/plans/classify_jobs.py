@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.functions.text import normalize_title
+from gleaner.plans import sql_parts as S
 from gleaner.operators import classify as K
 from gleaner.sources.tables import read_table
 
@@ -70,3 +71,46 @@ def query_embed_titles(spark: SparkSession, root: str) -> DataFrame:
     vectors = read_table(spark, root, "title_vectors").select("vec_id", "title")
     out = K.embed_titles(vectors, K.hashing_encoder(64))
     return out.select("vec_id", "title", normalize_title("title").alias("normalized"), "embedding")
+
+
+# --- reference SQL (DuckDB, tables as views) ---------------------------------
+
+_NORM = S.normalized_title("title")
+
+NORMALIZE_TITLE_SQL = f"SELECT vec_id, title, {_NORM} normalized FROM title_vectors"
+
+CLASSIFY_BY_RULES_SQL = (
+    f"WITH n AS (SELECT vec_id, {_NORM} t FROM title_vectors), "
+    f"r AS (SELECT vec_id, {S.rule_label('t')} rule_type FROM n) "
+    "SELECT vec_id, rule_type, CASE WHEN rule_type IS NOT NULL THEN 1.0 END rule_score FROM r")
+
+LABEL_CENTROIDS_SQL = (f"WITH {S.CENTROIDS} "
+                       "SELECT label, label_order, n_seeds, centroid FROM centroids")
+
+SCORE_CENTROIDS_SQL = f"WITH {S.CENTROIDS}, {S.SCORES} SELECT vec_id, label, score FROM scores"
+
+BEST_LABEL_SQL = (f"WITH {S.CENTROIDS}, {S.SCORES}, {S.BEST} SELECT vec_id, "
+                  f"{S.PREDICTED} predicted_type, score similarity_score FROM best")
+
+# Rules on the normalised title first; else nearest centroid; blank titles
+# and NULL or zero vectors are uncertain without a score.
+_CLASSIFIED = (
+    f"WITH {S.CENTROIDS}, {S.SCORES}, {S.BEST}, "
+    f"r AS (SELECT vec_id, title, {S.rule_label(_NORM)} rule_type, "
+    f"{S.strip('coalesce(title, chr(32))')} = '' blank FROM title_vectors), "
+    "k AS (SELECT r.vec_id, r.title, r.rule_type IS NOT NULL rule_hit, "
+    "CASE WHEN r.rule_type IS NOT NULL THEN r.rule_type WHEN r.blank THEN '불확실' "
+    f"ELSE {S.PREDICTED.replace('score', 'b.score').replace('label', 'b.label')} END predicted_type, "
+    "CASE WHEN r.rule_type IS NOT NULL THEN 1.0 WHEN r.blank THEN NULL ELSE b.score END "
+    "similarity_score FROM r JOIN best b USING (vec_id)) ")
+
+CLASSIFY_TITLES_SQL = _CLASSIFIED + (
+    "SELECT vec_id, title, predicted_type, CAST(similarity_score AS DOUBLE) similarity_score FROM k")
+
+LABEL_DISTRIBUTION_SQL = _CLASSIFIED + (
+    "SELECT predicted_type, count(*) titles, count(*) FILTER (WHERE rule_hit) rule_hits, "
+    "CAST(avg(similarity_score) AS DOUBLE) avg_score FROM k GROUP BY predicted_type")
+
+PREVIEW_SQL = _CLASSIFIED + (
+    "SELECT vec_id, title, predicted_type, CAST(similarity_score AS DOUBLE) similarity_score "
+    "FROM k ORDER BY vec_id LIMIT 5")

@@ -20,6 +20,7 @@ from gleaner.functions.listing import (
     category_allowed, category_allowed_or_blank,
 )
 from gleaner.functions.text import empty_if_null
+from gleaner.plans import sql_parts as S
 from gleaner.operators import cards as C
 from gleaner.operators import details as D
 from gleaner.sources.tables import read_cards, read_details
@@ -149,3 +150,77 @@ def query_listings_sold(spark: SparkSession, root: str) -> DataFrame:
 
 def query_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
     return funnel_counts(read_cards(spark, root), read_details(spark, root))
+
+
+# --- reference SQL (DuckDB, tables as views) ---------------------------------
+
+# Accepted batches (taken while fewer than 1000 cards came before), valid
+# cards, first card per url in each list.
+_UNIQUE = (
+    f"WITH {S.CARDS}, n AS (SELECT list_id, batch_no, count(DISTINCT pos) n FROM cards GROUP BY ALL), "
+    "w AS (SELECT *, coalesce(sum(n) OVER (PARTITION BY list_id ORDER BY batch_no ROWS BETWEEN "
+    "UNBOUNDED PRECEDING AND 1 PRECEDING), 0) before FROM n), "
+    "acc AS (SELECT c.* FROM cards c SEMI JOIN (SELECT list_id, batch_no FROM w "
+    "WHERE before < 1000) USING (list_id, batch_no)), "
+    f"v AS (SELECT * FROM acc WHERE well_formed AND {S.strip('coalesce(title, chr(32))')} <> ''), "
+    "u AS (SELECT * FROM v WHERE coalesce(url, '') <> '' "
+    "QUALIFY row_number() OVER (PARTITION BY list_id, url ORDER BY pos) = 1), "
+    f"{S.LATEST_DETAIL}")
+
+_PRE = f"(category IN {S.ALLOWED} OR coalesce(category, '') = '')"
+_JOIN = ("LEFT JOIN latest d ON c.url = d.url")
+_OK = "(d.url IS NOT NULL AND d.error IS NULL)"
+
+
+def _slim(f: str) -> str:
+    return f"CASE WHEN {_OK} AND coalesce(d.{f}, '') <> '' THEN d.{f} ELSE coalesce(c.{f}, '') END"
+
+
+def _full(f: str) -> str:
+    return f"CASE WHEN {_OK} THEN coalesce(d.{f}, '') ELSE '' END"
+
+
+LISTINGS_SLIM_SQL = _UNIQUE + (
+    f", p AS (SELECT *, {S.STATUS} status FROM u WHERE {_PRE}), "
+    "m AS (SELECT c.list_id, c.pos, coalesce(c.url, '') url, "
+    f"{_slim('title')} title, coalesce(c.price, '') price, {_slim('location')} location, "
+    f"coalesce(c.time, '') time, c.status, {_slim('category')} category FROM p c {_JOIN}) "
+    f"SELECT * FROM m WHERE category IN {S.ALLOWED}")
+
+LISTINGS_SOLD_SQL = _UNIQUE + (
+    f", s AS (SELECT *, {S.STATUS_SOLD} status, {S.PRICE_WON} price_won FROM u), "
+    f"p AS (SELECT * FROM s WHERE status IN ('거래완료', '판매완료') AND price_won >= 35000 "
+    f"AND {_PRE}), "
+    "m AS (SELECT c.list_id, c.pos, coalesce(c.url, '') url, "
+    f"{_slim('title')} title, coalesce(c.price, '') price, {_slim('location')} location, "
+    f"coalesce(c.time, '') time, c.status, {_slim('category')} category FROM p c {_JOIN}) "
+    f"SELECT * FROM m WHERE category IN {S.ALLOWED}")
+
+LISTINGS_FULL_SQL = _UNIQUE + (
+    f", p AS (SELECT *, {S.STATUS} status FROM u WHERE {_PRE}), "
+    "m AS (SELECT c.list_id, c.pos, "
+    f"CASE WHEN {_OK} AND coalesce(d.title, '') <> '' THEN d.title ELSE coalesce(c.title, '') END "
+    "title, coalesce(c.price, '') price, "
+    f"CASE WHEN {_OK} AND coalesce(d.location, '') <> '' THEN d.location "
+    "ELSE coalesce(c.location, '') END location, coalesce(c.time, '') time, c.status, "
+    f"{_full('category')} category, {_full('seller_nickname')} seller_nickname, "
+    f"{_full('image_count')} image_count, {_full('chat_count')} chat_count, "
+    f"{_full('interest_count')} interest_count, {_full('view_count')} view_count, "
+    f"{_full('manner_temperature')} manner_temperature, "
+    f"CASE WHEN {_OK} THEN coalesce(d.description, '') ELSE '[조회실패: ' || "
+    "CASE WHEN d.url IS NULL THEN 'missing' ELSE d.error END || ']' END description, "
+    f"coalesce(c.url, '') url FROM p c {_JOIN}) SELECT * FROM m WHERE category IN {S.ALLOWED}")
+
+FUNNEL_COUNTS_SQL = _UNIQUE + (
+    f", s AS (SELECT *, {S.STATUS_SOLD} status, {S.PRICE_WON} price_won FROM u), "
+    "sp AS (SELECT * FROM s WHERE status IN ('거래완료', '판매완료') AND price_won >= 35000), "
+    f"m AS (SELECT c.list_id, {_PRE.replace('category', 'c.category')} pre_ok, "
+    f"{_slim('category')} final_category FROM sp c {_JOIN}), "
+    "e AS (SELECT list_id, count(*) extracted FROM acc GROUP BY 1), "
+    "d1 AS (SELECT list_id, count(*) after_dedup FROM u GROUP BY 1), "
+    "f AS (SELECT list_id, count(*) after_status_price, count(*) FILTER (WHERE NOT pre_ok) "
+    f"skipped_category, count(*) FILTER (WHERE pre_ok AND final_category IN {S.ALLOWED}) written "
+    "FROM m GROUP BY 1) SELECT list_id, extracted, coalesce(after_dedup, 0) after_dedup, "
+    "coalesce(after_status_price, 0) after_status_price, "
+    "coalesce(skipped_category, 0) skipped_category, coalesce(written, 0) written "
+    "FROM e LEFT JOIN d1 USING (list_id) LEFT JOIN f USING (list_id)")

@@ -13,6 +13,7 @@ from gleaner.functions.listing import (
     BADGES_SOLD, RESERVED, SOLD_STATUSES, normalize_status, parse_price, price_band,
 )
 from gleaner.functions.text import empty_if_null
+from gleaner.plans import sql_parts as S
 from gleaner.operators import cards as C
 from gleaner.operators import details as D
 from gleaner.session import utc_date
@@ -217,3 +218,71 @@ def query_detail_fetch_health(spark: SparkSession, root: str) -> DataFrame:
 
 def query_list_capture_health(spark: SparkSession, root: str) -> DataFrame:
     return list_capture_health(read_table(spark, root, "list_captures"))
+
+
+# --- reference SQL (DuckDB, tables as views) ---------------------------------
+
+_LISTINGS = (f"WITH {S.CARDS}, {S.REPRESENTATIVES}, x AS (SELECT coalesce(category, '') category, "
+             f"{S.STATUS_SOLD} status, {S.PRICE_WON} price_won FROM rep) ")
+
+CATEGORY_PRICE_SUMMARY_SQL = _LISTINGS + (
+    "SELECT category, status, count(*) listings, count(price_won) priced, "
+    "min(price_won) min_price, max(price_won) max_price, CAST(avg(price_won) AS DOUBLE) avg_price "
+    "FROM x GROUP BY category, status")
+
+SOLD_SHARE_BY_CATEGORY_SQL = _LISTINGS + (
+    "SELECT category, count(*) listings, "
+    "count(*) FILTER (WHERE status IN ('거래완료', '판매완료')) sold, "
+    "count(*) FILTER (WHERE status = '예약중') reserved, "
+    "CAST(count(*) FILTER (WHERE status IN ('거래완료', '판매완료')) AS DOUBLE) / count(*) sold_share "
+    "FROM x GROUP BY category")
+
+PRICE_BAND_HISTOGRAM_SQL = _LISTINGS + (
+    "SELECT CASE WHEN price_won IS NULL THEN 'unpriced' WHEN price_won < 10000 THEN '<10k' "
+    "WHEN price_won < 50000 THEN '10k-50k' WHEN price_won < 100000 THEN '50k-100k' "
+    "WHEN price_won < 500000 THEN '100k-500k' WHEN price_won < 1000000 THEN '500k-1m' "
+    "ELSE '1m+' END band, count(*) listings FROM x GROUP BY band")
+
+HOT_ITEMS_SQL = (
+    f"WITH {S.CARDS}, u AS (SELECT url, count(*) cards, count(DISTINCT list_id) lists "
+    "FROM cards WHERE coalesce(url, '') <> '' GROUP BY url) "
+    "SELECT CAST(row_number() OVER (ORDER BY cards DESC, url) AS INTEGER) rank, url, cards, lists "
+    "FROM u QUALIFY rank <= 20")
+
+DUPLICATE_CARD_REPORT_SQL = (
+    f"WITH {S.CARDS}, r AS (SELECT list_id, count(*) n_rows FROM listing_cards GROUP BY 1), "
+    "c AS (SELECT list_id, count(*) n_cards, count(*) FILTER (WHERE coalesce(url, '') = '') no_url, "
+    "count(DISTINCT NULLIF(url, '')) urls, count(NULLIF(url, '')) with_url FROM cards GROUP BY 1) "
+    "SELECT list_id, n_rows AS rows, n_cards AS cards, n_rows - n_cards repeated_rows, no_url, "
+    "urls, with_url - urls repeated_urls FROM r JOIN c USING (list_id)")
+
+SELLER_ACTIVITY_SQL = (
+    f"WITH {S.LATEST_OK_DETAIL} SELECT seller_nickname, count(*) items, "
+    "count(DISTINCT NULLIF(category, '')) categories, "
+    "avg(TRY_CAST(trim(split_part(manner_temperature, '°C', 1)) AS DOUBLE)) avg_temperature "
+    "FROM latest_ok WHERE coalesce(seller_nickname, '') <> '' GROUP BY seller_nickname")
+
+ENGAGEMENT_TOP_ITEMS_SQL = (
+    f"WITH {S.LATEST_OK_DETAIL}, c AS (SELECT url, TRY_CAST(view_count AS BIGINT) views, "
+    "TRY_CAST(chat_count AS BIGINT) chats, TRY_CAST(interest_count AS BIGINT) interests "
+    "FROM latest_ok) SELECT CAST(row_number() OVER (ORDER BY views DESC, url) AS INTEGER) rank, "
+    "url, views, chats, interests FROM c WHERE views IS NOT NULL QUALIFY rank <= 100")
+
+DAILY_NEW_LISTINGS_SQL = (
+    f"WITH {S.CARDS}, a AS (SELECT {S.utc_day('captured_at')} AS day, count(*) cards FROM cards "
+    "GROUP BY 1), f AS (SELECT url, min(captured_at) first_seen FROM cards "
+    "WHERE coalesce(url, '') <> '' GROUP BY url), "
+    f"b AS (SELECT {S.utc_day('first_seen')} AS day, count(*) new_urls FROM f GROUP BY 1) "
+    "SELECT day, cards, coalesce(new_urls, 0) new_urls FROM a LEFT JOIN b USING (day)")
+
+DETAIL_FETCH_HEALTH_SQL = (
+    f"WITH d AS (SELECT DISTINCT * FROM listing_details) SELECT {S.utc_day('fetched_at')} AS day, "
+    "count(*) fetches, count(error) failures, count(DISTINCT url) urls, "
+    "CAST(count(error) AS DOUBLE) / count(*) failure_rate FROM d GROUP BY 1")
+
+LIST_CAPTURE_HEALTH_SQL = (
+    "WITH b AS (SELECT list_id, batch_no, count(*) n, count(*) FILTER (WHERE html IS NULL) failed, "
+    "count(*) FILTER (WHERE html IS NOT NULL AND error IS NOT NULL) partial "
+    "FROM list_captures GROUP BY ALL) SELECT list_id, sum(n) captures, sum(failed) failed, "
+    "sum(partial) partial, count(*) batches, count(*) FILTER (WHERE n > 1) recaptured "
+    "FROM b GROUP BY list_id")

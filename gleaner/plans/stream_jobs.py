@@ -41,3 +41,11 @@ def query_stream_extract_cards(spark: SparkSession, root: str) -> DataFrame:
                            read_table(spark, root, "list_captures"))
     _run(S.extract_cards_stream(stream, f"{folder}/out", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/out").select(*CARD_COLUMNS)
+
+
+# --- reference SQL (DuckDB, tables as views) ---------------------------------
+
+STREAM_DETAIL_UPSERTS_SQL = (
+    "SELECT url, fetched_at, title, description, image_count, seller_nickname, location, "
+    "category, chat_count, interest_count, view_count, manner_temperature FROM listing_details "
+    "WHERE error IS NULL QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) = 1")
