@@ -121,32 +121,40 @@ def limit_per_list(df: DataFrame, n: int = DEFAULT_LIST_LIMIT) -> DataFrame:
     return out.where(has_url(out))
 
 
-def batch_acceptance(df: DataFrame, target: int = TARGET_CARDS) -> DataFrame:
-    """(list_id, batch_no) pairs accepted by the "load more" rule.
-
-    Batch 0 is always taken; batch k > 0 is taken while every earlier batch
-    was taken and non-empty and fewer than ``target`` cards came before. The
-    window runs over per-batch counts, a table far smaller than the cards."""
+def batch_acceptance(df: DataFrame, target: int = TARGET_CARDS,
+                     stop_at_empty: bool = True) -> DataFrame:
+    """(list_id, batch_no, n) of the batches accepted by the "load more" rule,
+    with n the number of distinct card positions of the batch.
+
+    Batch 0 is always taken; batch k > 0 is taken while fewer than ``target``
+    cards came before it and, with ``stop_at_empty``, every earlier batch number
+    held cards (a missing batch number is a load that added nothing). The
+    window runs over per-batch counts, a table far smaller than the cards, and
+    counting distinct positions makes copies of a card count once."""
     counts = df.groupBy("list_id", "batch_no").agg(F.countDistinct("pos").alias("n"))
-    bounds = counts.groupBy("list_id").agg(F.max("batch_no").alias("last"))
-    # Batch numbers without rows are empty batches: fill them in with n = 0.
-    grid = (bounds.select("list_id", F.explode(F.sequence(F.lit(0), "last")).alias("batch_no"))
-            .join(counts, ["list_id", "batch_no"], "left")
-            .withColumn("n", F.coalesce("n", F.lit(0))))
+    if stop_at_empty:
+        bounds = counts.groupBy("list_id").agg(F.max("batch_no").alias("last"))
+        # Batch numbers without rows are empty batches: fill them in with n = 0.
+        counts = (bounds.select("list_id", F.explode(F.sequence(F.lit(0), "last")).alias("batch_no"))
+                  .join(counts, ["list_id", "batch_no"], "left")
+                  .withColumn("n", F.coalesce("n", F.lit(0).cast("long"))))
     w = Window.partitionBy("list_id").orderBy("batch_no").rowsBetween(
         Window.unboundedPreceding, -1)
-    return (grid
-            .withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0)))
-            .withColumn("min_before", F.min("n").over(w))
-            .where((F.col("batch_no") == 0)
-                   | ((F.col("before") < target) & (F.col("min_before") > 0)))
-            .where(F.col("n") > 0)
-            .select("list_id", "batch_no"))
-
-
-def cap_list_batches(df: DataFrame, target: int = TARGET_CARDS) -> DataFrame:
+    counts = (counts.withColumn("_earlier", F.sum("n").over(w))
+              .withColumn("_min_before", F.min("n").over(w)))
+    ok = F.coalesce(F.col("_earlier"), F.lit(0)) < target
+    if stop_at_empty:
+        ok = (F.col("batch_no") == 0) | (ok & (F.col("_min_before") > 0))
+    else:
+        ok = F.col("_earlier").isNull() | ok
+    return counts.where(ok & (F.col("n") > 0)).select("list_id", "batch_no", "n")
+
+
+def cap_list_batches(df: DataFrame, target: int = TARGET_CARDS,
+                     stop_at_empty: bool = True) -> DataFrame:
     """Cards of the accepted batches of each list (the last one is not cut)."""
-    return df.join(batch_acceptance(df, target), ["list_id", "batch_no"], "left_semi")
+    accepted = batch_acceptance(df, target, stop_at_empty).select("list_id", "batch_no")
+    return df.join(accepted, ["list_id", "batch_no"], "left_semi")
 
 
 def running_index(df: DataFrame, group: list[str], order: list[str] | str,

@@ -8,7 +8,7 @@ whole-stage code generation. Only rows that no rule labels need a vector.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -169,7 +169,7 @@ def embed_titles(df: DataFrame, encoder: Callable[[pd.Series], np.ndarray],
     built once per task and fed Arrow batches."""
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def _encode(batches):
+    def _encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             vecs = encoder(texts)
             yield pd.Series([v.astype(np.float32) for v in vecs], index=texts.index)

@@ -14,24 +14,28 @@ from gleaner.functions.urls import search_url
 from gleaner.plans import sql_parts as S
 from gleaner.operators import cards as C
 from gleaner.operators import details as D
-from gleaner.operators.upsert import listing_table, merge_cards
+from gleaner.operators.upsert import STORE_COLUMNS, listing_table, merge_cards
 from gleaner.session import run_folder
 from gleaner.sources.tables import read_cards, read_details, read_table
 
 # Keyword used by the keyword-filter job when none is given ("iPhone 15").
 DEFAULT_KEYWORD = " 아이폰 15 "
+# Text fields of a card.
+CARD_TEXT_COLUMNS = ("title", "price", "location", "time", "badge", "url", "category")
+# Card fields the merge jobs read.
+ENRICH_CARD_COLUMNS = ("url", "title", "location", "category")
 # Largest number of search requests matched against cards in one pass; the
 # requests travel to every task as one array, so their number is bounded.
 MAX_SPECS_PER_PASS = 2000
 
 
 def query_parse_price(spark: SparkSession, root: str) -> DataFrame:
-    return read_cards(spark, root).select("list_id", "pos", "price",
+    return read_cards(spark, root, ["price"]).select("list_id", "pos", "price",
                                           parse_price("price").alias("price_won"))
 
 
 def query_normalize_status(spark: SparkSession, root: str) -> DataFrame:
-    return read_cards(spark, root).select(
+    return read_cards(spark, root, ["badge"]).select(
         "list_id", "pos", "badge",
         normalize_status("badge", BADGES_FULL).alias("status"),
         normalize_status("badge", BADGES_SOLD).alias("status_sold"))
@@ -43,59 +47,60 @@ def query_build_search_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_filter_valid_cards(spark: SparkSession, root: str) -> DataFrame:
-    return C.filter_valid_cards(read_cards(spark, root)).select("list_id", "pos", "title", "url")
+    return C.filter_valid_cards(read_cards(spark, root, ["well_formed", "title", "url"])).select("list_id", "pos", "title", "url")
 
 
 def query_dedup_by_url(spark: SparkSession, root: str) -> DataFrame:
-    return C.dedup_by_url(read_cards(spark, root)).select("list_id", "url", "pos", "title")
+    return C.dedup_by_url(read_cards(spark, root, ["url", "title"], dedup=False)).select("list_id", "url", "pos", "title")
 
 
 def query_dedup_across_lists(spark: SparkSession, root: str) -> DataFrame:
-    return C.dedup_across_lists(read_cards(spark, root)).select("url", "list_id", "pos", "title")
+    return C.dedup_across_lists(read_cards(spark, root, ["url", "title"], dedup=False)).select("url", "list_id", "pos", "title")
 
 
 def query_filter_sold(spark: SparkSession, root: str) -> DataFrame:
-    return C.filter_sold(read_cards(spark, root)).select("list_id", "pos", "badge", "status")
+    return C.filter_sold(read_cards(spark, root, ["badge"])).select("list_id", "pos", "badge", "status")
 
 
 def query_filter_price_range(spark: SparkSession, root: str) -> DataFrame:
-    return C.filter_price_range(read_cards(spark, root)).select("list_id", "pos", "price",
+    return C.filter_price_range(read_cards(spark, root, ["price"])).select("list_id", "pos", "price",
                                                                 "price_won")
 
 
 def query_prefilter_category(spark: SparkSession, root: str) -> DataFrame:
-    return C.prefilter_category(read_cards(spark, root)).select("list_id", "pos", "category")
+    return C.prefilter_category(read_cards(spark, root, ["category"])).select("list_id", "pos", "category")
 
 
 def query_postfilter_category(spark: SparkSession, root: str) -> DataFrame:
-    return C.postfilter_category(read_cards(spark, root)).select("list_id", "pos", "category")
+    return C.postfilter_category(read_cards(spark, root, ["category"])).select("list_id", "pos", "category")
 
 
 def query_filter_keyword(spark: SparkSession, root: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
-    return C.filter_keyword(read_cards(spark, root), keyword).select("list_id", "pos", "title")
+    return C.filter_keyword(read_cards(spark, root, ["title"]), keyword).select("list_id", "pos", "title")
 
 
 def query_limit_per_list(spark: SparkSession, root: str, n: int = C.DEFAULT_LIST_LIMIT) -> DataFrame:
-    return C.limit_per_list(read_cards(spark, root), n).select("list_id", "pos", "url")
+    return C.limit_per_list(read_cards(spark, root, ["url"]), n).select("list_id", "pos", "url")
 
 
 def query_cap_list_batches(spark: SparkSession, root: str) -> DataFrame:
-    return C.cap_list_batches(read_cards(spark, root)).select("list_id", "pos", "batch_no")
+    return C.cap_list_batches(read_cards(spark, root, ["batch_no"])).select("list_id", "pos", "batch_no")
 
 
 def query_order_known_first(spark: SparkSession, root: str) -> DataFrame:
-    cards = C.prefilter_category(C.dedup_by_url(read_cards(spark, root)))
+    cards = C.prefilter_category(C.dedup_by_url(
+        read_cards(spark, root, ["url", "category"], dedup=False)))
     return C.order_known_first(cards).select("list_id", "pos", "rank", "category")
 
 
 def query_project_layout(spark: SparkSession, root: str) -> DataFrame:
-    cards = C.with_status(read_cards(spark, root), BADGES_FULL)
+    cards = C.with_status(read_cards(spark, root, CARD_TEXT_COLUMNS), BADGES_FULL)
     return C.project_layout(cards, C.FULL_LAYOUT)
 
 
 def query_stamp_provenance(spark: SparkSession, root: str) -> DataFrame:
     captures = read_table(spark, root, "list_captures").select("list_id", "list_url")
-    return C.stamp_provenance(read_cards(spark, root), captures).select(
+    return C.stamp_provenance(read_cards(spark, root, []), captures).select(
         "list_id", "pos", "source_list_url", "scraped_at_utc")
 
 
@@ -104,19 +109,19 @@ def query_latest_detail_per_url(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_enrich_full(spark: SparkSession, root: str) -> DataFrame:
-    out = D.enrich_full(read_cards(spark, root), read_details(spark, root))
+    out = D.enrich_full(read_cards(spark, root, ENRICH_CARD_COLUMNS), read_details(spark, root))
     return out.select("list_id", "pos", "url", "title", "location", "category", "description",
                       "seller_nickname", "image_count", "chat_count", "interest_count",
                       "view_count", "manner_temperature")
 
 
 def query_enrich_slim(spark: SparkSession, root: str) -> DataFrame:
-    out = D.enrich_slim(read_cards(spark, root), read_details(spark, root))
+    out = D.enrich_slim(read_cards(spark, root, ENRICH_CARD_COLUMNS), read_details(spark, root))
     return out.select("list_id", "pos", "url", "title", "location", "category")
 
 
 def query_mark_failed_details(spark: SparkSession, root: str) -> DataFrame:
-    out = D.mark_failed_details(read_cards(spark, root), read_details(spark, root))
+    out = D.mark_failed_details(read_cards(spark, root, ["url"]), read_details(spark, root))
     return out.select("list_id", "pos", "url", "failed", "error", "marker")
 
 
@@ -167,13 +172,13 @@ def keyword_match_counts(spark: SparkSession, specs: DataFrame, cards: DataFrame
 
 def query_keyword_match_counts(spark: SparkSession, root: str) -> DataFrame:
     return keyword_match_counts(spark, read_table(spark, root, "search_specs"),
-                                read_cards(spark, root))
+                                read_cards(spark, root, ["url", "title", "price"], dedup=False))
 
 
 def query_upsert_listings(spark: SparkSession, root: str) -> DataFrame:
     """Merge every card into a fresh URL-keyed table and return the table."""
     table_dir = run_folder(spark, "upsert_listings")
-    merge_cards(spark, read_cards(spark, root), table_dir)
+    merge_cards(spark, read_cards(spark, root, STORE_COLUMNS, dedup=False), table_dir)
     return listing_table(spark, table_dir)
 
 

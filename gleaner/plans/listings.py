@@ -25,14 +25,27 @@ from gleaner.operators import cards as C
 from gleaner.operators import details as D
 from gleaner.sources.tables import read_cards, read_details
 
+# Card fields the listing jobs read. Copies of a card are not removed up front:
+# batch sizes count distinct positions and the first card per URL keeps one.
+LISTING_CARD_COLUMNS = ("batch_no", "well_formed", "badge", "title", "price", "location",
+                        "time", "url", "category")
+
+
+def _cards(spark: SparkSession, root: str) -> DataFrame:
+    return read_cards(spark, root, LISTING_CARD_COLUMNS, dedup=False)
+
 SLIM_COLUMNS = ("list_id", "pos", "url", "title", "price", "location", "time", "status",
                 "category")
 FULL_COLUMNS = ("list_id", "pos") + C.FULL_LAYOUT
 
 
 def accepted_unique_cards(cards: DataFrame, target: int = C.TARGET_CARDS) -> DataFrame:
-    """Accepted batches -> well-formed, titled cards -> first card per URL."""
-    return C.dedup_by_url(C.filter_valid_cards(C.cap_list_batches(cards, target)))
+    """Accepted batches -> well-formed, titled cards -> first card per URL.
+
+    Batches are taken in batch_no order while fewer than ``target`` cards came
+    before (the first always); a gap in the batch numbers does not stop it."""
+    capped = C.cap_list_batches(cards, target, stop_at_empty=False)
+    return C.dedup_by_url(C.filter_valid_cards(capped))
 
 
 # Added by ``with_order``: the list category was blank, so the card is written
@@ -115,8 +128,9 @@ def listings_sold(cards: DataFrame, details: DataFrame, allowed=DEFAULT_CATEGORI
 def funnel_counts(cards: DataFrame, details: DataFrame, allowed=DEFAULT_CATEGORIES,
                   min_price: int = SOLD_MIN_PRICE) -> DataFrame:
     """Per list: cards left after each stage of the sold-listing job."""
-    capped = C.cap_list_batches(cards)
-    extracted = capped.groupBy("list_id").agg(F.count(F.lit(1)).alias("extracted"))
+    accepted = C.batch_acceptance(cards, stop_at_empty=False)
+    extracted = accepted.groupBy("list_id").agg(F.sum("n").cast("long").alias("extracted"))
+    capped = cards.join(accepted.select("list_id", "batch_no"), ["list_id", "batch_no"], "left_semi")
     unique = C.dedup_by_url(C.filter_valid_cards(capped))
     after_dedup = unique.groupBy("list_id").agg(F.count(F.lit(1)).alias("after_dedup"))
     sp = C.filter_price_range(C.with_status(unique, BADGES_SOLD)
@@ -137,19 +151,19 @@ def funnel_counts(cards: DataFrame, details: DataFrame, allowed=DEFAULT_CATEGORI
 # --- queries over a folder of tables ----------------------------------------
 
 def query_listings_full(spark: SparkSession, root: str) -> DataFrame:
-    return listings_full(read_cards(spark, root), read_details(spark, root))
+    return listings_full(_cards(spark, root), read_details(spark, root))
 
 
 def query_listings_slim(spark: SparkSession, root: str) -> DataFrame:
-    return listings_slim(read_cards(spark, root), read_details(spark, root))
+    return listings_slim(_cards(spark, root), read_details(spark, root))
 
 
 def query_listings_sold(spark: SparkSession, root: str) -> DataFrame:
-    return listings_sold(read_cards(spark, root), read_details(spark, root))
+    return listings_sold(_cards(spark, root), read_details(spark, root))
 
 
 def query_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
-    return funnel_counts(read_cards(spark, root), read_details(spark, root))
+    return funnel_counts(_cards(spark, root), read_details(spark, root))
 
 
 # --- reference SQL (DuckDB, tables as views) ---------------------------------

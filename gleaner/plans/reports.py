@@ -19,6 +19,9 @@ from gleaner.operators import details as D
 from gleaner.session import utc_date
 from gleaner.sources.tables import read_cards, read_details, read_table
 
+# Card fields of the per-listing reports. One card per URL is kept by a
+# keyed aggregate, which also collapses copies of a card.
+REP_COLUMNS = ("url", "price", "badge", "category")
 # Relative error of the distinct-URL sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
 # Accuracy of the price quantile sketch: rank error about n / ACCURACY.
@@ -87,7 +90,7 @@ def hot_items(cards: DataFrame, k: int = 20) -> DataFrame:
 def duplicate_card_report(raw_cards: DataFrame) -> DataFrame:
     """Per list: raw rows, distinct cards, repeated rows and repeated URLs."""
     rows = raw_cards.groupBy("list_id").agg(F.count(F.lit(1)).alias("rows"))
-    cards = raw_cards.dropDuplicates(["list_id", "pos"])
+    cards = raw_cards.dropDuplicates()
     url = F.when(C.has_url(cards), F.col("url"))
     per_list = cards.groupBy("list_id").agg(
         F.count(F.lit(1)).alias("cards"),
@@ -173,27 +176,27 @@ def list_capture_health(captures: DataFrame) -> DataFrame:
 # --- queries over a folder of tables ----------------------------------------
 
 def query_category_price_summary(spark: SparkSession, root: str) -> DataFrame:
-    return category_price_summary(read_cards(spark, root))
+    return category_price_summary(read_cards(spark, root, REP_COLUMNS, dedup=False))
 
 
 def query_approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx_price_quantiles(read_cards(spark, root))
+    return approx_price_quantiles(read_cards(spark, root, REP_COLUMNS, dedup=False))
 
 
 def query_sold_share_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return sold_share_by_category(read_cards(spark, root))
+    return sold_share_by_category(read_cards(spark, root, REP_COLUMNS, dedup=False))
 
 
 def query_price_band_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return price_band_histogram(read_cards(spark, root))
+    return price_band_histogram(read_cards(spark, root, REP_COLUMNS, dedup=False))
 
 
 def query_hot_items(spark: SparkSession, root: str) -> DataFrame:
-    return hot_items(read_cards(spark, root))
+    return hot_items(read_cards(spark, root, ["url"]))
 
 
 def query_duplicate_card_report(spark: SparkSession, root: str) -> DataFrame:
-    return duplicate_card_report(read_table(spark, root, "listing_cards"))
+    return duplicate_card_report(read_table(spark, root, "listing_cards").select("list_id", "pos", "url"))
 
 
 def query_seller_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -205,11 +208,11 @@ def query_engagement_top_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_daily_new_listings(spark: SparkSession, root: str) -> DataFrame:
-    return daily_new_listings(read_cards(spark, root))
+    return daily_new_listings(read_cards(spark, root, ["captured_at", "url"]))
 
 
 def query_approx_distinct_items_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return approx_distinct_items_per_day(read_cards(spark, root))
+    return approx_distinct_items_per_day(read_cards(spark, root, ["captured_at", "url"]))
 
 
 def query_detail_fetch_health(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Settings every job in the package relies on. AQE re-plans joins at run time
@@ -66,3 +66,23 @@ def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     col = F.col(ts) if isinstance(ts, str) else ts
     return F.to_date(F.to_utc_timestamp(col, F.current_timezone()))
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread rows over at least one partition per core before per-row Python
+    work (page parsing). An input with that many partitions already -- any
+    large input -- is returned unchanged, so it is not shuffled; a small input
+    (one file, one task) is hash-partitioned by ``key``."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Materialise an expensive intermediate result (parsed pages) once in the
+    work folder and continue from the stored copy: later branches of a plan
+    reuse it instead of parsing again, and its lineage is cut, so a lost
+    executor does not force the parse to be redone."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
