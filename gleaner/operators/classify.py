@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gleaner.functions.text import _col, is_blank, normalize_title
+from gleaner.session import spread
 
 # Keyword rules in priority order: voucher-like goods, model-numbered goods,
 # brand goods. A rule matches when the normalised title contains a keyword.
@@ -72,42 +73,58 @@ def cosine(a: Column, b: Column) -> Column:
     return F.when(den > 0, dot / den)
 
 
-def attach_centroids(df: DataFrame, centroids: DataFrame, name: str = "_cents") -> DataFrame:
-    """Attach all centroids to every row as one array (scalar subquery)."""
-    arr = centroids.select(F.collect_list(
-        F.struct("label", "label_order", "centroid"))).scalar()
-    guarded = F.when(F.size(arr) > MAX_LABELS,
-                     F.raise_error(F.lit(f"more than {MAX_LABELS} labels"))).otherwise(arr)
-    return df.withColumn(name, guarded)
-
-
 def score_centroids(vectors: DataFrame, centroids: DataFrame,
                     embedding: str = "embedding") -> DataFrame:
-    """One row per input row and label: the cosine ``score``."""
+    """One row per input row and label: the cosine ``score``. The labels reach
+    every task as one bounded array, so the title side is never shuffled."""
     e = F.col(embedding).cast("array<double>")
-    with_c = attach_centroids(vectors.withColumn("_e", e), centroids)
+    with_c = spread(vectors, vectors.columns[0]).withColumn("_e", e).withColumn(
+        "_cents", centroid_array(centroids))
     return (with_c.select("*", F.explode("_cents").alias("_c"))
             .select(*vectors.columns, F.col("_c.label").alias("label"),
                     cosine(F.col("_e"), F.col("_c.centroid")).alias("score")))
 
 
+def centroid_array(centroids: DataFrame) -> Column:
+    """All centroids as one array value (a scalar subquery computed once),
+    guarded against an unbounded label table. Attach it as a column before
+    using it in array functions, which cannot hold a subquery."""
+    arr = centroids.select(F.collect_list(
+        F.struct("label", "label_order", "centroid"))).scalar()
+    return F.when(F.size(arr) > MAX_LABELS,
+                  F.raise_error(F.lit(f"more than {MAX_LABELS} labels"))).otherwise(arr)
+
+
+def nearest(embedding: Column, cents: Column) -> Column:
+    """struct(s = best cosine, o = -label_order, l = label) of the most similar
+    centroid, ties to the lowest label_order; NULL for a NULL or zero vector."""
+    e = embedding.cast("array<double>")
+    norm_e = _norm(e)
+
+    def score(c):
+        dot = F.aggregate(F.zip_with(e, c["centroid"], lambda x, y: x * y), F.lit(0.0),
+                          lambda acc, x: acc + x)
+        den = norm_e * _norm(c["centroid"])
+        return F.struct(F.when(den > 0, dot / den).alias("s"), (-c["label_order"]).alias("o"),
+                        c["label"].alias("l"))
+
+    return F.array_max(F.filter(F.transform(cents, score), lambda x: x["s"].isNotNull()))
+
+
+def _label_of(best: Column, threshold: float) -> Column:
+    return F.when(best["s"].isNull() | (best["s"] < threshold), F.lit(UNCERTAIN)).otherwise(best["l"])
+
+
 def best_label(vectors: DataFrame, centroids: DataFrame, threshold: float = DEFAULT_THRESHOLD,
                embedding: str = "embedding") -> DataFrame:
     """Adds ``predicted_type`` and ``similarity_score``: the most similar label
     (ties to the lowest label_order), or ``UNCERTAIN`` below ``threshold``
     with the score kept. A NULL or zero vector gives ``UNCERTAIN`` and NULL."""
-    e = F.col(embedding).cast("array<double>")
-    with_c = attach_centroids(vectors.withColumn("_e", e), centroids)
-    scored = F.transform("_cents", lambda c: F.struct(
-        cosine(F.col("_e"), c["centroid"]).alias("s"),
-        (-c["label_order"]).alias("o"), c["label"].alias("l")))
-    best = F.array_max(F.filter(scored, lambda x: x["s"].isNotNull()))
-    out = with_c.withColumn("_best", best)
-    score = F.col("_best.s")
-    label = F.when(score.isNull() | (score < threshold), F.lit(UNCERTAIN)).otherwise(F.col("_best.l"))
-    return (out.withColumn("predicted_type", label)
-            .withColumn("similarity_score", score)
-            .drop("_e", "_cents", "_best"))
+    out = (spread(vectors, vectors.columns[0]).withColumn("_cents", centroid_array(centroids))
+           .withColumn("_best", nearest(F.col(embedding), F.col("_cents"))))
+    return (out.withColumn("predicted_type", _label_of(F.col("_best"), threshold))
+            .withColumn("similarity_score", F.col("_best.s"))
+            .drop("_best", "_cents"))
 
 
 def classify_titles(titles: DataFrame, centroids: DataFrame, threshold: float = DEFAULT_THRESHOLD,
@@ -115,22 +132,35 @@ def classify_titles(titles: DataFrame, centroids: DataFrame, threshold: float =
                     encoder: Callable[[pd.Series], np.ndarray] | None = None) -> DataFrame:
     """Rules on the normalised title (score 1.0), else the nearest centroid.
 
-    Adds ``predicted_type``, ``similarity_score`` and ``rule_hit``. Rule hits
-    are split off before the vector step, so an ``encoder`` (when the input has
-    no embedding column) only runs on the titles that need it. Blank titles and
-    NULL or zero vectors give ``UNCERTAIN`` with a NULL score."""
-    rule = classify_by_rules(normalize_title(title))
-    df = titles.withColumn("_rule", rule)
-    hits = (df.where(F.col("_rule").isNotNull())
-            .withColumn("predicted_type", F.col("_rule"))
-            .withColumn("similarity_score", F.lit(RULE_SCORE)))
-    misses = df.where(F.col("_rule").isNull())
-    if embedding not in titles.columns:
-        if encoder is None:
-            raise ValueError("titles without embeddings need an encoder")
-        misses = embed_titles(misses, encoder, title=title, out=embedding)
+    Adds ``predicted_type``, ``similarity_score`` and ``rule_hit``. Blank
+    titles and NULL or zero vectors give ``UNCERTAIN`` with a NULL score.
+
+    With an embedding column, all of it is one projection: a conditional only
+    evaluates the branch it takes, so cosines are computed only for titles no
+    rule labels. Without one, the misses are split off and only they are sent
+    through the ``encoder`` (a Python UDF would otherwise run for every row),
+    then the parts are unioned."""
+    df = spread(titles, titles.columns[0]).withColumn(
+        "_rule", classify_by_rules(normalize_title(title)))
     blank = is_blank(title)
-    scored = best_label(misses.where(~blank), centroids, threshold, embedding)
+    hit = F.col("_rule").isNotNull()
+    if embedding in titles.columns:
+        best = F.when(~hit & ~blank, nearest(F.col(embedding), F.col("_cents")))
+        out = df.withColumn("_cents", centroid_array(centroids)).withColumn("_best", best)
+        label = F.when(hit, F.col("_rule")).when(blank, F.lit(UNCERTAIN)).otherwise(
+            _label_of(F.col("_best"), threshold))
+        score = F.when(hit, F.lit(RULE_SCORE)).when(blank, F.lit(None).cast("double")).otherwise(
+            F.col("_best.s"))
+        return (out.withColumn("predicted_type", label)
+                .withColumn("similarity_score", score.cast("double"))
+                .withColumn("rule_hit", hit).drop("_rule", "_best", "_cents"))
+    if encoder is None:
+        raise ValueError("titles without embeddings need an encoder")
+    hits = (df.where(hit).withColumn("predicted_type", F.col("_rule"))
+            .withColumn("similarity_score", F.lit(RULE_SCORE)))
+    misses = df.where(~hit)
+    scored = best_label(embed_titles(misses.where(~blank), encoder, title=title, out=embedding),
+                        centroids, threshold, embedding)
     blanks = (misses.where(blank).withColumn("predicted_type", F.lit(UNCERTAIN))
               .withColumn("similarity_score", F.lit(None).cast("double")))
     out = hits.unionByName(scored, allowMissingColumns=True).unionByName(

@@ -72,7 +72,10 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     """Spread rows over at least one partition per core before per-row Python
     work (page parsing). An input with that many partitions already -- any
     large input -- is returned unchanged, so it is not shuffled; a small input
-    (one file, one task) is hash-partitioned by ``key``."""
+    (one file, one task) is hash-partitioned by ``key``. Streams are left as
+    they are: their micro-batches are planned when they run."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
