@@ -15,3 +15,17 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Pickle the package's functions by value when Spark sends Python code to
+    its workers, so that pandas UDFs (page parsing, encoders) run on executors
+    where the package is not installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
