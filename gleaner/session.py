@@ -72,9 +72,9 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     """Spread rows over at least one partition per core before per-row Python
     work (page parsing). An input with that many partitions already -- any
     large input -- is returned unchanged, so it is not shuffled; a small input
-    (one file, one task) is hash-partitioned by ``key``. Streams are left as
-    they are: their micro-batches are planned when they run."""
-    if df.isStreaming:
+    (one file, one task) is hash-partitioned by ``key``. Plans that already
+    shuffle, and streams (planned per micro-batch), are left as they are."""
+    if df.isStreaming or _shuffles(df):
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
@@ -82,10 +82,19 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key)
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Materialise an expensive intermediate result (parsed pages) once in the
-    work folder and continue from the stored copy: later branches of a plan
-    reuse it instead of parsing again, and its lineage is cut, so a lost
-    executor does not force the parse to be redone."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _shuffles(df: DataFrame) -> bool:
+    """The plan already has an exchange: its output has as many partitions as
+    the shuffle makes. (Counting partitions of such a plan would run its
+    shuffle stages ahead of time.)"""
+    return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def stage(df: DataFrame, job: str = "stage") -> DataFrame:
+    """Write an expensive intermediate result (parsed pages) once as a Parquet
+    table in the work folder and continue from the stored copy: later
+    branches of a plan reuse it instead of parsing again, and its lineage is
+    cut, so a lost executor does not force the parse to be redone. (One write
+    job; ``DataFrame.checkpoint`` would compute the plan twice.)"""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
