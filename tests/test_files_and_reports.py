@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from conftest import data_dir, duck
+from helpers import data_dir, duck
 from gleaner.operators.upsert import listing_table, merge_cards
 from gleaner.plans import export_jobs, reports
 from gleaner.plans.listings import listings_slim
