@@ -19,18 +19,26 @@ FULL_OVERRIDE = ("category", "description", "seller_nickname", "image_count", "c
 MISSING = "missing"
 
 
-def latest_detail_per_url(details: DataFrame) -> DataFrame:
-    """One row per URL: the fetch with the latest ``fetched_at`` (its error and
-    ten fields as stored), with counts of distinct fetches and failed ones.
+def latest_fetch(details: DataFrame) -> DataFrame:
+    """One row per URL: the fetch with the latest ``fetched_at``, its error and
+    ten fields as stored. Rows equal in (url, fetched_at) are identical copies,
+    so the maximum of a struct picks the same values whichever copy it meets.
+    One keyed aggregate, combined map-side: a URL fetched very many times
+    costs one row per task."""
+    latest = F.max(F.struct("fetched_at", "error", *DETAIL_FIELDS)).alias("_d")
+    return details.groupBy("url").agg(latest).select(
+        "url", "_d.fetched_at", "_d.error", *[F.col(f"_d.{f}") for f in DETAIL_FIELDS])
+
 
-    Both steps are hash aggregates with map-side combining, so a URL fetched
-    very many times stays cheap."""
-    fetches = details.dropDuplicates(["url", "fetched_at"])
+def latest_detail_per_url(details: DataFrame) -> DataFrame:
+    """``latest_fetch`` with ``fetches`` (distinct fetched_at values of the URL)
+    and ``failures`` (those with an error)."""
     latest = F.max(F.struct("fetched_at", "error", *DETAIL_FIELDS)).alias("_d")
-    return (fetches.groupBy("url")
+    failed_at = F.when(F.col("error").isNotNull(), F.col("fetched_at"))
+    return (details.groupBy("url")
             .agg(latest,
-                 F.count(F.lit(1)).alias("fetches"),
-                 F.count("error").alias("failures"))
+                 F.count_distinct("fetched_at").alias("fetches"),
+                 F.count_distinct(failed_at).alias("failures"))
             .select("url", "_d.fetched_at", "_d.error", "fetches", "failures",
                     *[F.col(f"_d.{f}") for f in DETAIL_FIELDS]))
 
@@ -42,22 +50,25 @@ def latest_successful_detail(details: DataFrame) -> DataFrame:
     return ok.groupBy("url").agg(latest).select("url", "_d.*")
 
 
+# Prefix of the join key of a card without URL: no stored URL starts with it.
+_NO_URL = "\u0000"
+
+
 def _join_latest(cards: DataFrame, latest: DataFrame) -> DataFrame:
     """Left-join cards to one detail row per URL on the exact URL.
 
-    Cards without URL never match, so they skip the join instead of forming
-    one hot NULL key; AQE splits any other hot URL (skew join) and broadcasts
-    the detail side when it turns out small."""
-    d = latest.select("url", *[F.col(c).alias(f"d_{c}") for c in latest.columns if c != "url"])
-    with_url = cards.where(F.coalesce(F.col("url") != "", F.lit(False)))
-    without = cards.where(~F.coalesce(F.col("url") != "", F.lit(False)))
-    joined = with_url.join(d, "url", "left").withColumn("_matched", F.col("d_fetched_at").isNotNull())
-    missing = without
-    for c in d.columns:
-        if c != "url":
-            missing = missing.withColumn(c, F.lit(None).cast(d.schema[c].dataType))
-    missing = missing.withColumn("_matched", F.lit(False))
-    return joined.unionByName(missing)
+    A card without URL gets a join key of its own that no detail has (its
+    list and position behind a NUL prefix), so those cards neither match nor
+    pile up in one partition as a NULL or '' key would. AQE splits any hot
+    URL (skew join) and broadcasts the detail side when it is small."""
+    d = latest.select(F.col("url").alias("_key"),
+                      *[F.col(c).alias(f"d_{c}") for c in latest.columns if c != "url"])
+    has = F.coalesce(F.col("url") != "", F.lit(False))
+    key = F.when(has, F.col("url")).otherwise(
+        F.concat(F.lit(_NO_URL), F.col("list_id").cast("string"), F.lit("/"),
+                 F.col("pos").cast("string")))
+    return (cards.withColumn("_key", key).join(d, "_key", "left").drop("_key")
+            .withColumn("_matched", F.col("d_fetched_at").isNotNull()))
 
 
 def _override_nonempty(card_col: str, detail_col: str, null_as_empty: bool):
@@ -70,7 +81,7 @@ def enrich_full(cards: DataFrame, details: DataFrame, latest: DataFrame | None =
     other detail fields, category included, always take the detail value. A
     card without fetch (or whose latest fetch failed) gets '' in those eight and
     the failure marker as description."""
-    latest = latest if latest is not None else latest_detail_per_url(details)
+    latest = latest if latest is not None else latest_fetch(details)
     j = _join_latest(cards, latest)
     ok = F.col("_matched") & F.col("d_error").isNull()
     error = F.when(~F.col("_matched"), F.lit(MISSING)).otherwise(F.col("d_error"))
@@ -91,7 +102,7 @@ def enrich_slim(cards: DataFrame, details: DataFrame, latest: DataFrame | None =
     """Slim merge: title, location and category take the detail value when it
     is non-empty, else keep the card's ('' for NULL). A failed latest fetch, or
     none, changes nothing."""
-    latest = latest if latest is not None else latest_detail_per_url(details)
+    latest = latest if latest is not None else latest_fetch(details)
     j = _join_latest(cards, latest)
     ok = F.col("_matched") & F.col("d_error").isNull()
     out = j
@@ -106,7 +117,7 @@ def mark_failed_details(cards: DataFrame, details: DataFrame,
                         latest: DataFrame | None = None) -> DataFrame:
     """Per card: ``error`` of the latest fetch ('missing' without one, NULL when
     it worked), ``failed`` and the failure ``marker`` text."""
-    latest = latest if latest is not None else latest_detail_per_url(details)
+    latest = latest if latest is not None else latest_fetch(details)
     j = _join_latest(cards, latest)
     error = F.when(~F.col("_matched"), F.lit(MISSING)).otherwise(F.col("d_error"))
     return (j.withColumn("error", error)
