@@ -173,6 +173,56 @@ def list_capture_health(captures: DataFrame) -> DataFrame:
         F.count_if(F.col("n") > 1).alias("recaptured"))
 
 
+def price_changes(cards: DataFrame) -> DataFrame:
+    """Per item URL over its distinct cards: sightings, distinct parsed won
+    prices, the price of the first and of the latest sighting (by captured_at,
+    ties by list_id and pos), the lowest and highest price, and whether the
+    latest price is below the first. One keyed aggregate, combined map-side."""
+    c = cards.where(C.has_url(cards)).withColumn("price_won", parse_price("price"))
+    order = ["captured_at", "list_id", "pos"]
+    first = F.min(F.struct(*order, "price_won")).alias("_first")
+    last = F.max(F.struct(*order, "price_won")).alias("_last")
+    out = c.groupBy("url").agg(
+        F.count(F.lit(1)).alias("sightings"),
+        F.count_distinct("price_won").alias("prices"),
+        first, last,
+        F.min("price_won").alias("min_price"),
+        F.max("price_won").alias("max_price"))
+    return out.select(
+        "url", "sightings", "prices",
+        F.col("_first.price_won").alias("first_price"),
+        F.col("_last.price_won").alias("last_price"), "min_price", "max_price",
+        F.coalesce(F.col("_last.price_won") < F.col("_first.price_won"), F.lit(False))
+        .alias("dropped"))
+
+
+def detail_coverage(cards: DataFrame, details: DataFrame) -> DataFrame:
+    """Per list: its first card of every item URL, and how many of them have a
+    latest fetch without error, a latest fetch that failed, or no fetch."""
+    firsts = C.dedup_by_url(cards.select("list_id", "pos", "url"))
+    marked = D.mark_failed_details(firsts, details)
+    return marked.groupBy("list_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_if(~F.col("failed")).alias("fetched"),
+        F.count_if(F.col("failed") & (F.col("error") != D.MISSING)).alias("failed"),
+        F.count_if(F.col("error") == D.MISSING).alias("missing"))
+
+
+def category_drift(cards: DataFrame, details: DataFrame) -> DataFrame:
+    """Pairs of (list category, item page category) that disagree: over the
+    first card of every item URL per list with a non-blank list category,
+    joined to the item's latest successful detail with a non-empty category.
+    ``cards`` counts the cards of each pair."""
+    firsts = C.dedup_by_url(cards.select("list_id", "pos", "url", "category"))
+    known = firsts.where(F.coalesce(F.col("category") != "", F.lit(False)))
+    ok = D.latest_successful_detail(details).select(
+        "url", F.col("category").alias("detail_category")).where(
+        F.coalesce(F.col("detail_category") != "", F.lit(False)))
+    pairs = known.join(ok, "url").where(F.col("category") != F.col("detail_category"))
+    return (pairs.groupBy(F.col("category").alias("list_category"), "detail_category")
+            .agg(F.count(F.lit(1)).alias("cards")))
+
+
 # --- queries over a folder of tables ----------------------------------------
 
 def query_category_price_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -215,6 +265,19 @@ def query_approx_distinct_items_per_day(spark: SparkSession, root: str) -> DataF
     return approx_distinct_items_per_day(read_cards(spark, root, ["captured_at", "url"]))
 
 
+def query_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    return price_changes(read_cards(spark, root, ["url", "price", "captured_at"]))
+
+
+def query_detail_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return detail_coverage(read_cards(spark, root, ["url"], dedup=False), read_details(spark, root))
+
+
+def query_category_drift(spark: SparkSession, root: str) -> DataFrame:
+    return category_drift(read_cards(spark, root, ["url", "category"], dedup=False),
+                          read_details(spark, root))
+
+
 def query_detail_fetch_health(spark: SparkSession, root: str) -> DataFrame:
     return detail_fetch_health(read_details(spark, root))
 
@@ -289,3 +352,31 @@ LIST_CAPTURE_HEALTH_SQL = (
     "FROM list_captures GROUP BY ALL) SELECT list_id, sum(n) captures, sum(failed) failed, "
     "sum(partial) partial, count(*) batches, count(*) FILTER (WHERE n > 1) recaptured "
     "FROM b GROUP BY list_id")
+
+PRICE_CHANGES_SQL = (
+    f"WITH {S.CARDS}, c AS (SELECT url, list_id, pos, captured_at, {S.PRICE_WON} p FROM cards "
+    "WHERE coalesce(url, '') <> ''), "
+    "f AS (SELECT url, p first_price FROM c QUALIFY row_number() OVER (PARTITION BY url "
+    "ORDER BY captured_at, list_id, pos) = 1), "
+    "l AS (SELECT url, p last_price FROM c QUALIFY row_number() OVER (PARTITION BY url "
+    "ORDER BY captured_at DESC, list_id DESC, pos DESC) = 1), "
+    "a AS (SELECT url, count(*) sightings, count(DISTINCT p) prices, min(p) min_price, "
+    "max(p) max_price FROM c GROUP BY url) "
+    "SELECT url, sightings, prices, first_price, last_price, min_price, max_price, "
+    "coalesce(last_price < first_price, false) dropped FROM a JOIN f USING (url) JOIN l USING (url)")
+
+DETAIL_COVERAGE_SQL = (
+    f"WITH {S.CARDS}, {S.LATEST_DETAIL}, u AS (SELECT list_id, pos, url FROM cards "
+    "WHERE coalesce(url, '') <> '' QUALIFY row_number() OVER (PARTITION BY list_id, url "
+    "ORDER BY pos) = 1), j AS (SELECT u.list_id, d.url IS NOT NULL has_fetch, d.error FROM u "
+    "LEFT JOIN latest d ON u.url = d.url) SELECT list_id, count(*) items, "
+    "count(*) FILTER (WHERE has_fetch AND error IS NULL) fetched, "
+    "count(*) FILTER (WHERE has_fetch AND error IS NOT NULL) failed, "
+    "count(*) FILTER (WHERE NOT has_fetch) missing FROM j GROUP BY list_id")
+
+CATEGORY_DRIFT_SQL = (
+    f"WITH {S.CARDS}, {S.LATEST_OK_DETAIL}, u AS (SELECT list_id, pos, url, category FROM cards "
+    "WHERE coalesce(url, '') <> '' QUALIFY row_number() OVER (PARTITION BY list_id, url "
+    "ORDER BY pos) = 1) SELECT u.category list_category, d.category detail_category, "
+    "count(*) cards FROM u JOIN latest_ok d ON u.url = d.url WHERE coalesce(u.category, '') <> '' "
+    "AND coalesce(d.category, '') <> '' AND u.category <> d.category GROUP BY 1, 2")
