@@ -93,3 +93,41 @@ def classify_taxonomy(titles: DataFrame, responses: DataFrame,
     out = j.select(*titles.columns, *fields)
     return out.withColumn("category_path", category_path(
         F.col("brand"), F.col("category_large"), F.col("category_mid"), F.col("category_small")))
+
+
+def ask_model(batches: DataFrame, model, attempts: int = 2) -> DataFrame:
+    """Answers of a caller-supplied model to the prompts of ``batch_titles``:
+    a table shaped like stored model answers (batch_id, attempt, response).
+
+    ``model`` maps a numbered prompt list to the answer text, or None (or
+    raises) when the call fails; a batch is asked up to ``attempts`` times,
+    each attempt is a row, and batches that are not sent are not asked. The
+    calls run in ``mapInPandas`` tasks, one batch at a time; a retried task
+    asks its batches again."""
+    import pandas as pd
+
+    def answer(frames):
+        for frame in frames:
+            out = []
+            for batch_id, numbered, send in zip(frame["batch_id"], frame["numbered"], frame["send"]):
+                if not send:
+                    continue
+                for attempt in range(1, attempts + 1):
+                    try:
+                        text = model(numbered)
+                    except Exception:
+                        text = None
+                    out.append((int(batch_id), attempt, text))
+                    if text is not None:
+                        break
+            yield pd.DataFrame(out, columns=["batch_id", "attempt", "response"])
+
+    return batches.select("batch_id", "numbered", "send").mapInPandas(
+        answer, "batch_id long, attempt int, response string")
+
+
+def classify_taxonomy_with(titles: DataFrame, model, attempts: int = 2,
+                           size: int = BATCH_SIZE) -> DataFrame:
+    """``classify_taxonomy`` with answers asked from ``model`` instead of read
+    from a table."""
+    return classify_taxonomy(titles, ask_model(batch_titles(titles, size), model, attempts), size)

@@ -23,6 +23,7 @@ from gleaner.functions.text import empty_if_null
 from gleaner.plans import sql_parts as S
 from gleaner.operators import cards as C
 from gleaner.operators import details as D
+from gleaner.sources.csv import run_stamp, write_csv
 from gleaner.sources.tables import read_cards, read_details
 
 # Card fields the listing jobs read. Copies of a card are not removed up front:
@@ -125,18 +126,26 @@ def listings_sold(cards: DataFrame, details: DataFrame, allowed=DEFAULT_CATEGORI
     return _finish(df, SLIM_COLUMNS, with_order)
 
 
-def funnel_counts(cards: DataFrame, details: DataFrame, allowed=DEFAULT_CATEGORIES,
-                  min_price: int = SOLD_MIN_PRICE) -> DataFrame:
-    """Per list: cards left after each stage of the sold-listing job."""
+def stage_counts(cards: DataFrame, details: DataFrame, kind: str = "sold",
+                 allowed=DEFAULT_CATEGORIES, min_price: int = SOLD_MIN_PRICE) -> DataFrame:
+    """Per list: cards left after each stage of a listing job (``kind`` is
+    'full', 'slim' or 'sold'). ``extracted`` counts the distinct cards of the
+    accepted batches; ``after_status_price`` equals ``after_dedup`` except in
+    the sold job; ``skipped_category`` counts cards the list-category
+    prefilter drops; ``written`` the rows the job outputs. Every stage is a
+    keyed count, so no list is gathered in one task."""
     accepted = C.batch_acceptance(cards, stop_at_empty=False)
     extracted = accepted.groupBy("list_id").agg(F.sum("n").cast("long").alias("extracted"))
     capped = cards.join(accepted.select("list_id", "batch_no"), ["list_id", "batch_no"], "left_semi")
     unique = C.dedup_by_url(C.filter_valid_cards(capped))
     after_dedup = unique.groupBy("list_id").agg(F.count(F.lit(1)).alias("after_dedup"))
-    sp = C.filter_price_range(C.with_status(unique, BADGES_SOLD)
-                              .where(F.col("status").isin(*SOLD_STATUSES)), min_price)
+    if kind == "sold":
+        sp = C.filter_price_range(C.with_status(unique, BADGES_SOLD)
+                                  .where(F.col("status").isin(*SOLD_STATUSES)), min_price)
+    else:
+        sp = unique
     sp = sp.withColumn("_pre_ok", category_allowed_or_blank("category", allowed))
-    merged = D.enrich_slim(sp, details)
+    merged = D.enrich_full(sp, details) if kind == "full" else D.enrich_slim(sp, details)
     stage = merged.groupBy("list_id").agg(
         F.count(F.lit(1)).alias("after_status_price"),
         F.count_if(~F.col("_pre_ok")).alias("skipped_category"),
@@ -148,6 +157,38 @@ def funnel_counts(cards: DataFrame, details: DataFrame, allowed=DEFAULT_CATEGORI
                         ("after_dedup", "after_status_price", "skipped_category", "written")])
 
 
+def funnel_counts(cards: DataFrame, details: DataFrame, allowed=DEFAULT_CATEGORIES,
+                  min_price: int = SOLD_MIN_PRICE) -> DataFrame:
+    """Per list: cards left after each stage of the sold-listing job."""
+    return stage_counts(cards, details, "sold", allowed, min_price)
+
+
+# Listing job, export name prefix and CSV layout of each kind of run.
+_JOBS = {"full": (lambda c, d: listings_full(c, d, with_order=True), "", C.FULL_LAYOUT),
+         "slim": (lambda c, d: listings_slim(c, d, with_order=True), "", C.SLIM_LAYOUT),
+         "sold": (lambda c, d: listings_sold(c, d, with_order=True), "sold-", C.SLIM_LAYOUT)}
+
+
+def run_listings(spark: SparkSession, root: str, folder: str, kind: str = "full",
+                 stamp: str | None = None) -> tuple[str, DataFrame]:
+    """Run a listing job end to end: write its CSV export under ``folder``
+    (named by the local run time) and its stage counts next to it as JSON
+    lines; returns the export path and the counts.
+
+    The full and slim jobs write one export per run, a header-only one when
+    nothing is left. The sold job writes one export per list, so a list whose
+    status and price filters leave no row gets no file."""
+    make, prefix, layout = _JOBS[kind]
+    cards, details = _cards(spark, root), read_details(spark, root)
+    rows = make(cards, details)
+    path = f"{folder.rstrip('/')}/{stamp or run_stamp(prefix)}"
+    write_csv(rows, f"{path}.csv", layout, bom=True, order=export_order(),
+              per="list_id" if kind == "sold" else None)
+    counts = stage_counts(cards, details, kind)
+    counts.write.json(f"{path}.counts")
+    return f"{path}.csv", spark.read.schema(counts.schema).json(f"{path}.counts")
+
+
 # --- queries over a folder of tables ----------------------------------------
 
 def query_listings_full(spark: SparkSession, root: str) -> DataFrame:

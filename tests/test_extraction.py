@@ -141,3 +141,41 @@ def test_resolved_links_keep_off_site_and_reject_scripts(spark):
     assert ("JavaScript:x", False) in links
     assert not any(link.startswith(("mailto:", "tel:", "javascript:")) for link, _ in links)
     assert [r.pos for r in rows] == list(range(len(rows)))
+
+
+def test_saved_html_files_read_as_pages(spark, tmp_path):
+    from gleaner.sources.pages import read_html_files
+    (tmp_path / "a.html").write_text(WEB_PAGE, encoding="utf-8")
+    (tmp_path / "b.html").write_text("<title>B</title><a href='x.html'>x</a>", encoding="utf-8")
+    pages = read_html_files(spark, str(tmp_path))
+    rows = {r.url.rsplit("/", 1)[1]: r for r in page_digest(pages).collect()}
+    assert rows["a.html"].title == "Café & more"
+    assert rows["b.html"].links == [rows["b.html"].url.rsplit("/", 1)[0] + "/x.html"]
+    assert rows["b.html"].host_slug == "out"
+
+
+def test_taxonomy_from_a_model_callable(spark):
+    from gleaner.operators.taxonomy import ask_model, batch_titles, classify_taxonomy_with
+
+    calls = []
+
+    def model(prompt: str):
+        # A made-up stand-in model: fails the first call of each prompt, then
+        # answers one JSON line per numbered title.
+        calls.append(prompt)
+        if calls.count(prompt) == 1:
+            return None
+        lines = prompt.split("\n")
+        return "\n".join('{"brand": "B%d", "category_large": " L ", "category_mid": "L", '
+                         '"category_small": null}' % i for i, _ in enumerate(lines))
+
+    titles = spark.createDataFrame(
+        [(0, "아이폰"), (1, "갤럭시"), (2, None), (5, " "), (6, ""), (7, "나이키")],
+        "vec_id long, title string")
+    answers = ask_model(batch_titles(titles), model).collect()
+    assert sorted((r.batch_id, r.attempt, r.response is None) for r in answers) == [
+        (0, 1, True), (0, 2, False), (1, 1, True), (1, 2, False)]
+    out = {r.vec_id: r for r in classify_taxonomy_with(titles, model).collect()}
+    assert out[0].brand == "B0" and out[1].brand == "B1" and out[2].brand == "B2"
+    assert out[0].category_path == "B0 > L"
+    assert out[7].brand == "B2" and out[5].brand == "B0"

@@ -159,3 +159,49 @@ def test_upsert_is_idempotent_and_order_free(spark):
     merge_cards(spark, cards.where("list_id % 3 = 0"), split)
     a, b = listing_table(spark, once), listing_table(spark, split)
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_listing_runs_write_exports_and_stage_counts(spark):
+    from gleaner.plans.listings import listings_full, run_listings, stage_counts
+    root = data_dir("sf0.01")
+    folder = tempfile.mkdtemp(prefix="gleaner-run-")
+    path, counts = run_listings(spark, root, folder, "full", stamp="run")
+    full = listings_full(read_cards(spark, root, dedup=False), read_details(spark, root))
+    assert read_csv(spark, path).count() == full.count()
+    written = {r.list_id: r.written for r in counts.collect()}
+    per_list = {r.list_id: r["count"] for r in full.groupBy("list_id").count().collect()}
+    assert {k: v for k, v in written.items() if v} == per_list
+    path, counts = run_listings(spark, root, folder, "sold", stamp="sold-run")
+    lists = {d.split("=", 1)[1] for d in os.listdir(path) if d.startswith("list_id=")}
+    with_rows = {str(r.list_id) for r in counts.where("written > 0").collect()}
+    assert lists == with_rows
+    sold_counts = stage_counts(read_cards(spark, root, dedup=False), read_details(spark, root))
+    assert counts.exceptAll(sold_counts).count() == 0
+
+
+def test_classify_with_an_encoder_only_encodes_misses(spark):
+    from gleaner.operators.classify import classify_titles, hashing_encoder, label_centroids
+    base = hashing_encoder(64)
+
+    def encoder(texts):
+        # Titles a keyword rule labels must never reach the model.
+        assert not texts.str.contains("아이폰|샤넬").any()
+        return base(texts)
+
+    titles = spark.createDataFrame(
+        [(1, "아이폰 15 프로"), (2, "원목 책상"), (3, None), (4, "샤넬 가방"), (5, "  ")],
+        "vec_id long, title string")
+    seeds = spark.read.parquet(f"{data_dir('sf0.01')}/label_examples.parquet")
+    # Seed vectors made by the same encoder, so that scores are comparable.
+    seed_rows = seeds.select("label", "label_order", "title").collect()
+    vecs = base(__import__("pandas").Series([r.title for r in seed_rows]))
+    seeds = spark.createDataFrame(
+        [(r.label, r.label_order, r.title, [float(x) for x in v]) for r, v in zip(seed_rows, vecs)],
+        "label string, label_order int, title string, embedding array<float>")
+    out = {r.vec_id: r for r in classify_titles(titles, label_centroids(seeds),
+                                                encoder=encoder).collect()}
+    assert out[1].predicted_type == "SKU형" and out[1].similarity_score == 1.0
+    assert out[4].predicted_type == "브랜드형"
+    assert out[3].predicted_type == "불확실" and out[3].similarity_score is None
+    assert out[5].predicted_type == "불확실" and out[5].similarity_score is None
+    assert out[2].similarity_score is not None
