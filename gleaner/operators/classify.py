@@ -192,16 +192,24 @@ def hashing_encoder(dim: int = 64) -> Callable[[pd.Series], np.ndarray]:
     return encode
 
 
-def embed_titles(df: DataFrame, encoder: Callable[[pd.Series], np.ndarray],
-                 title: str = "title", out: str = "embedding") -> DataFrame:
-    """Encode normalised titles with ``encoder`` (a function from a batch of
-    texts to a 2-D array). Runs as an iterator pandas UDF, so a model is
-    built once per task and fed Arrow batches."""
+def embed_titles(df: DataFrame, encoder: Callable[[pd.Series], np.ndarray] | None = None,
+                 title: str = "title", out: str = "embedding",
+                 encoder_factory: Callable[[], Callable[[pd.Series], np.ndarray]] | None = None,
+                 ) -> DataFrame:
+    """Encode normalised titles into float vectors.
+
+    ``encoder`` maps a batch of texts to a 2-D array. For a model that is
+    expensive to load or cannot be pickled, pass ``encoder_factory`` instead:
+    it is called once per task, on the executor. Runs as an iterator pandas
+    UDF over Arrow batches."""
+    if (encoder is None) == (encoder_factory is None):
+        raise ValueError("pass exactly one of encoder and encoder_factory")
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def _encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encode = encoder if encoder is not None else encoder_factory()
         for texts in batches:
-            vecs = encoder(texts)
+            vecs = encode(texts)
             yield pd.Series([v.astype(np.float32) for v in vecs], index=texts.index)
 
     return df.withColumn(out, _encode(normalize_title(title)))
