@@ -50,10 +50,6 @@ def normalize_status(badge: Column | str, known: tuple[str, ...] = BADGES_FULL)
     return F.when(b.isin(*known), b).otherwise(F.lit(ON_SALE))
 
 
-def is_sold(badge: Column | str) -> Column:
-    return normalize_status(badge, BADGES_SOLD).isin(*SOLD_STATUSES)
-
-
 def category_allowed(c: Column | str, allowed=DEFAULT_CATEGORIES) -> Column:
     """Exact membership; NULL and '' fail."""
     return F.coalesce(_col(c).isin(*allowed), F.lit(False))

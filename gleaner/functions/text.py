@@ -45,11 +45,6 @@ def empty_if_null(c: Column | str) -> Column:
     return F.coalesce(_col(c), F.lit(""))
 
 
-def null_if_empty(c: Column | str) -> Column:
-    col = _col(c)
-    return F.when(col != "", col)
-
-
 def collapse_ws(c: Column | str) -> Column:
     """Replace each run of white space by one space and trim."""
     return strip(F.regexp_replace(_col(c), f"{WS}+", " "))

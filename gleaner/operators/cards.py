@@ -15,7 +15,7 @@ from gleaner.functions.listing import (
     BADGES_FULL, BADGES_SOLD, DEFAULT_CATEGORIES, SOLD_MIN_PRICE, SOLD_STATUSES,
     category_allowed, category_allowed_or_blank, normalize_status, parse_price,
 )
-from gleaner.functions.text import empty_if_null, is_blank, strip_or_empty, ws_tokens
+from gleaner.functions.text import empty_if_null, is_blank, ws_tokens
 
 # Target of the "load more" loop: batches are accepted until this many cards.
 TARGET_CARDS = 1000
@@ -226,17 +226,5 @@ def stamp_provenance(df: DataFrame, list_urls: DataFrame, run_ts: Column | None
             .withColumn("scraped_at_utc", stamp))
 
 
-def title_tokens_match(title: Column, tokens: Column) -> Column:
-    """Every element of the array ``tokens`` (already lower-cased) is a
-    substring of the lower-cased title; NULL title never matches."""
-    t = F.lower(title)
-    return F.coalesce(F.forall(tokens, lambda tok: F.contains(t, tok)) & t.isNotNull(),
-                      F.lit(False))
-
-
 def keyword_tokens(keyword: Column | str) -> Column:
     return F.transform(ws_tokens(keyword), lambda x: F.lower(x))
-
-
-def trimmed_badge(df: DataFrame) -> Column:
-    return strip_or_empty("badge")

@@ -26,18 +26,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
 
 
-def read_bytes(spark: SparkSession, path: str, limit: int = 1 << 20) -> bytes:
-    """First ``limit`` bytes of one file (for checking exported headers)."""
-    fs, hpath = _fs(spark, path)
-    stream = fs.open(hpath)
-    try:
-        buf = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, limit)
-        n = stream.read(buf)
-        return bytes(buf[: max(n, 0)])
-    finally:
-        stream.close()
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())

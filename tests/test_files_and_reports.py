@@ -205,3 +205,18 @@ def test_classify_with_an_encoder_only_encodes_misses(spark):
     assert out[3].predicted_type == "불확실" and out[3].similarity_score is None
     assert out[5].predicted_type == "불확실" and out[5].similarity_score is None
     assert out[2].similarity_score is not None
+
+
+def test_seed_lines_from_text_files(spark, tmp_path):
+    from gleaner.sources.seeds import seed_lines_from_files
+    # Made-up seed file with the usual hazards: comments, blanks, CRLF, an
+    # ideographic space and a URL twice in a row.
+    (tmp_path / "seeds.txt").write_bytes(
+        "# lists\r\n\r\n https://market.example/kr/buy-sell/?search=a\r\n"
+        "　https://market.example/kr/buy-sell/?search=b\n"
+        "https://market.example/kr/buy-sell/?search=b\n#https://x\n".encode("utf-8"))
+    rows = read_seed_urls(seed_lines_from_files(spark, str(tmp_path / "seeds.txt"))).collect()
+    assert [(r.line_no, r.url) for r in sorted(rows, key=lambda r: r.line_no)] == [
+        (3, "https://market.example/kr/buy-sell/?search=a"),
+        (4, "https://market.example/kr/buy-sell/?search=b"),
+        (5, "https://market.example/kr/buy-sell/?search=b")]
