@@ -85,15 +85,16 @@ def enrich_full(cards: DataFrame, details: DataFrame, latest: DataFrame | None =
     j = _join_latest(cards, latest)
     ok = F.col("_matched") & F.col("d_error").isNull()
     error = F.when(~F.col("_matched"), F.lit(MISSING)).otherwise(F.col("d_error"))
-    out = (j.withColumn("title", F.when(ok, _override_nonempty("title", "d_title", False))
-                        .otherwise(F.col("title")))
-           .withColumn("location", F.when(ok, _override_nonempty("location", "d_location", False))
-                       .otherwise(F.col("location"))))
+    values = {
+        "title": F.when(ok, _override_nonempty("title", "d_title", False)).otherwise(F.col("title")),
+        "location": F.when(ok, _override_nonempty("location", "d_location", False))
+        .otherwise(F.col("location")),
+    }
     for f in FULL_OVERRIDE:
-        value = F.when(ok, empty_if_null(f"d_{f}")).otherwise(F.lit(""))
-        if f == "description":
-            value = F.when(ok, value).otherwise(F.concat(F.lit(FAILED_PREFIX), error, F.lit("]")))
-        out = out.withColumn(f, value)
+        values[f] = F.when(ok, empty_if_null(f"d_{f}")).otherwise(F.lit(""))
+    values["description"] = F.when(ok, empty_if_null("d_description")).otherwise(
+        F.concat(F.lit(FAILED_PREFIX), error, F.lit("]")))
+    out = j.withColumns(values)
     extra = [c for c in out.columns if c.startswith("d_") or c == "_matched"]
     return out.drop(*extra)
 
@@ -105,10 +106,8 @@ def enrich_slim(cards: DataFrame, details: DataFrame, latest: DataFrame | None =
     latest = latest if latest is not None else latest_fetch(details)
     j = _join_latest(cards, latest)
     ok = F.col("_matched") & F.col("d_error").isNull()
-    out = j
-    for f in ("title", "location", "category"):
-        out = out.withColumn(f, F.when(ok, _override_nonempty(f, f"d_{f}", True))
-                             .otherwise(empty_if_null(f)))
+    out = j.withColumns({f: F.when(ok, _override_nonempty(f, f"d_{f}", True))
+                         .otherwise(empty_if_null(f)) for f in ("title", "location", "category")})
     extra = [c for c in out.columns if c.startswith("d_") or c == "_matched"]
     return out.drop(*extra)
 
