@@ -70,18 +70,32 @@ def utc_date(ts: Column | str) -> Column:
 
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Spread rows over at least one partition per core before per-row Python
-    work (page parsing). An input with that many partitions already -- any
-    large input -- is returned unchanged, so it is not shuffled; a small input
-    (one file, one task) is hash-partitioned by ``key``. Plans that already
-    shuffle, and streams (planned per micro-batch), are left as they are."""
+    work (page parsing). Only a small input (a few files read as a few tasks)
+    is hash-partitioned by ``key``; an input that is large or already has a
+    partition per core is returned unchanged, so it is not shuffled. Plans
+    that already shuffle, and streams (planned per micro-batch), are left as
+    they are."""
     if df.isStreaming or _shuffles(df):
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
+    if _estimated_bytes(df) > cores * SPREAD_BYTES_PER_CORE:
+        return df
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, key)
 
 
+# Inputs larger than this per core are never respread: at that size the scan
+# already has many partitions, and moving the pages would cost more than the
+# parallelism gains.
+SPREAD_BYTES_PER_CORE = 32 * 1024 * 1024
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan (file sizes for a scan)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _shuffles(df: DataFrame) -> bool:
     """The plan already has an exchange: its output has as many partitions as
     the shuffle makes. (Counting partitions of such a plan would run its
