@@ -344,40 +344,51 @@ def _utf16_len(text: str) -> int:
     return sum(2 if ord(ch) > 0xFFFF else 1 for ch in text)
 
 
-def read_detail(html: str | None) -> dict | None:
-    """The ten detail fields of an item page ('' when a part is absent)."""
+def read_detail(html: str | None, fields=DETAIL_FIELDS) -> dict | None:
+    """The detail ``fields`` of an item page ('' when a part is absent); only
+    the requested fields are looked for."""
     root = parse(html)
     if root is None:
         return None
-    out = dict.fromkeys(DETAIL_FIELDS, "")
-    title = (_chain(root, [_main, _tag("article"), _tag_cls("div", "_4y5lbr4"), _tag("h1")])
-             or _chain(root, [_main, _tag("article"), _tag("h1")])
-             or _chain(root, [_tag("article"), _tag("h1")]))
-    if title:
-        out["title"] = _text(title[0])
-    out["description"] = _description(root)
-    h2 = (_chain(root, [_main, _tag("article"), _second_section, _tag("div"),
-                        _tag_cls("h2", "_4y5lbr9")])
-          or _chain(root, [_main, _tag("article"), _second_section, _tag("div"), _tag("h2")]))
-    if h2:
-        link = (_first(h2[0], lambda n: n.tag == "a" and n.attr_contains("href", "category_id"))
-                or _first(h2[0], _tag("a")))
-        out["category"] = _text(link)
-    out.update(_engagement(root))
-    temp = (next((n for n in root.elements() if n.tag == "span" and n.has_class("yzp7msi")), None)
-            or next(iter(_chain(root, [_main, _tag("article"),
-                                       lambda n: n.attr_contains("class", "yzp7ms"),
-                                       _tag("span")])), None))
-    if temp is not None and "°" in temp.text_content():
-        out["manner_temperature"] = _text(temp)
-    seller, location = _seller_block(root)
-    out["seller_nickname"], out["location"] = seller, location
-    images = set()
-    for preds in ([_tag("article"), _tag("img")],
-                  [lambda n: n.attr_contains("class", "image"), _tag("img")],
-                  [_tag("main"), _tag("img")]):
-        images.update(id(n) for n in _chain(root, preds))
-    out["image_count"] = str(len(images)) if images else ""
+    want = set(fields)
+    out = dict.fromkeys(fields, "")
+    if "title" in want:
+        title = (_chain(root, [_main, _tag("article"), _tag_cls("div", "_4y5lbr4"), _tag("h1")])
+                 or _chain(root, [_main, _tag("article"), _tag("h1")])
+                 or _chain(root, [_tag("article"), _tag("h1")]))
+        if title:
+            out["title"] = _text(title[0])
+    if "description" in want:
+        out["description"] = _description(root)
+    if "category" in want:
+        h2 = (_chain(root, [_main, _tag("article"), _second_section, _tag("div"),
+                            _tag_cls("h2", "_4y5lbr9")])
+              or _chain(root, [_main, _tag("article"), _second_section, _tag("div"), _tag("h2")]))
+        if h2:
+            link = (_first(h2[0], lambda n: n.tag == "a" and n.attr_contains("href", "category_id"))
+                    or _first(h2[0], _tag("a")))
+            out["category"] = _text(link)
+    if want & {"chat_count", "interest_count", "view_count"}:
+        out.update({k: v for k, v in _engagement(root).items() if k in want})
+    if "manner_temperature" in want:
+        temp = (next((n for n in root.elements() if n.tag == "span" and n.has_class("yzp7msi")),
+                     None)
+                or next(iter(_chain(root, [_main, _tag("article"),
+                                           lambda n: n.attr_contains("class", "yzp7ms"),
+                                           _tag("span")])), None))
+        if temp is not None and "°" in temp.text_content():
+            out["manner_temperature"] = _text(temp)
+    if want & {"seller_nickname", "location"}:
+        seller, location = _seller_block(root)
+        out.update({k: v for k, v in (("seller_nickname", seller), ("location", location))
+                    if k in want})
+    if "image_count" in want:
+        images = set()
+        for preds in ([_tag("article"), _tag("img")],
+                      [lambda n: n.attr_contains("class", "image"), _tag("img")],
+                      [_tag("main"), _tag("img")]):
+            images.update(id(n) for n in _chain(root, preds))
+        out["image_count"] = str(len(images)) if images else ""
     return out
 
 

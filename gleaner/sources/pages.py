@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def read_pages(spark: SparkSession, root: str, name: str = "web_pages") -> DataFrame:
+    """The captured pages table ``name`` of a folder of tables."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
 def read_html_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """A pages table (page_id, url, fetched_at, mode, engine, html) from saved
     HTML files: each file is one page whose url is the file's URL, whose

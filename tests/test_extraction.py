@@ -179,3 +179,11 @@ def test_taxonomy_from_a_model_callable(spark):
     assert out[0].brand == "B0" and out[1].brand == "B1" and out[2].brand == "B2"
     assert out[0].category_path == "B0 > L"
     assert out[7].brand == "B2" and out[5].brand == "B0"
+
+
+def test_slim_details_equal_the_full_ones(spark):
+    from helpers import data_dir
+    caps = spark.read.parquet(f"{data_dir('sf0.01')}/detail_captures.parquet")
+    full = E.extract_details(caps).select("capture_id", "title", "location", "category")
+    slim = E.extract_details_slim(caps).select("capture_id", "title", "location", "category")
+    assert slim.count() == full.count() and slim.exceptAll(full).count() == 0
