@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gleaner.functions.listing import (
     BADGES_SOLD, RESERVED, SOLD_STATUSES, normalize_status, parse_price, price_band,
 )
-from gleaner.functions.text import empty_if_null
+from gleaner.functions.text import empty_if_null, strip_or_empty
 from gleaner.plans import sql_parts as S
 from gleaner.operators import cards as C
 from gleaner.operators import details as D
@@ -223,6 +223,39 @@ def category_drift(cards: DataFrame, details: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cards")))
 
 
+def seller_price_levels(cards: DataFrame, details: DataFrame) -> DataFrame:
+    """Per seller nickname of the items' latest successful details: items,
+    items with a price, sold items (sold badge set), their share and the mean
+    won price of the item's representative card (the smallest (list_id, pos)
+    of its URL). Keyed aggregates and one join on the item URL."""
+    rep = representative_listings(cards).select("url", "price_won", "status")
+    sellers = D.latest_successful_detail(details).select("url", "seller_nickname").where(
+        F.coalesce(F.col("seller_nickname") != "", F.lit(False)))
+    j = sellers.join(rep, "url")
+    return (j.groupBy("seller_nickname").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count("price_won").alias("priced"),
+        F.count_if(F.col("status").isin(*SOLD_STATUSES)).alias("sold"),
+        F.avg("price_won").alias("avg_price"))
+        .withColumn("sold_share", (F.col("sold") / F.col("items")).cast("double"))
+        .select("seller_nickname", "items", "priced", "sold", "sold_share", "avg_price"))
+
+
+def relisted_items(cards: DataFrame) -> DataFrame:
+    """Item URLs whose distinct cards carry more than one title (trimmed, NULL
+    as ''): how many titles, cards and lists, and the first and last UTC day
+    the URL was captured."""
+    c = cards.where(C.has_url(cards)).withColumn("t", strip_or_empty("title"))
+    per_url = c.groupBy("url").agg(
+        F.count_distinct("t").alias("titles"),
+        F.count(F.lit(1)).alias("cards"),
+        F.count_distinct("list_id").alias("lists"),
+        F.min("captured_at").alias("_first"), F.max("captured_at").alias("_last"))
+    return (per_url.where(F.col("titles") > 1)
+            .select("url", "titles", "cards", "lists", utc_date("_first").alias("first_day"),
+                    utc_date("_last").alias("last_day")))
+
+
 # --- queries over a folder of tables ----------------------------------------
 
 def query_category_price_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -278,6 +311,15 @@ def query_category_drift(spark: SparkSession, root: str) -> DataFrame:
                           read_details(spark, root))
 
 
+def query_seller_price_levels(spark: SparkSession, root: str) -> DataFrame:
+    return seller_price_levels(read_cards(spark, root, REP_COLUMNS, dedup=False),
+                               read_details(spark, root))
+
+
+def query_relisted_items(spark: SparkSession, root: str) -> DataFrame:
+    return relisted_items(read_cards(spark, root, ["url", "title", "captured_at"]))
+
+
 def query_detail_fetch_health(spark: SparkSession, root: str) -> DataFrame:
     return detail_fetch_health(read_details(spark, root))
 
@@ -380,3 +422,20 @@ CATEGORY_DRIFT_SQL = (
     "ORDER BY pos) = 1) SELECT u.category list_category, d.category detail_category, "
     "count(*) cards FROM u JOIN latest_ok d ON u.url = d.url WHERE coalesce(u.category, '') <> '' "
     "AND coalesce(d.category, '') <> '' AND u.category <> d.category GROUP BY 1, 2")
+
+SELLER_PRICE_LEVELS_SQL = (
+    f"WITH {S.CARDS}, {S.REPRESENTATIVES}, {S.LATEST_OK_DETAIL}, "
+    f"r AS (SELECT url, {S.PRICE_WON} price_won, {S.STATUS_SOLD} status FROM rep), "
+    "j AS (SELECT d.seller_nickname, r.* FROM latest_ok d JOIN r USING (url) "
+    "WHERE coalesce(d.seller_nickname, '') <> '') "
+    "SELECT seller_nickname, count(*) items, count(price_won) priced, "
+    "count(*) FILTER (WHERE status IN ('거래완료', '판매완료')) sold, "
+    "CAST(count(*) FILTER (WHERE status IN ('거래완료', '판매완료')) AS DOUBLE) / count(*) sold_share, "
+    "avg(price_won) avg_price FROM j GROUP BY seller_nickname")
+
+RELISTED_ITEMS_SQL = (
+    f"WITH {S.CARDS}, c AS (SELECT url, list_id, captured_at, "
+    f"{S.strip("coalesce(title, '')")} t FROM cards WHERE coalesce(url, '') <> ''), "
+    "u AS (SELECT url, count(DISTINCT t) titles, count(*) cards, count(DISTINCT list_id) lists, "
+    f"min({S.utc_day('captured_at')}) first_day, max({S.utc_day('captured_at')}) last_day "
+    "FROM c GROUP BY url) SELECT * FROM u WHERE titles > 1")
