@@ -29,8 +29,12 @@ def merge_cards(spark: SparkSession, cards: DataFrame, table_dir: str) -> None:
            .dropDuplicates(["list_id", "pos"]))
     store = _store(table_dir)
     if fs.exists(spark, store):
-        stored = spark.read.parquet(store).select("list_id", "pos")
-        new = new.join(stored, ["list_id", "pos"], "left_anti")
+        # Look up only the incoming keys in the store: for an incremental merge
+        # the store is scanned against a small (broadcastable) key set rather
+        # than shuffled, and only the keys found are removed.
+        keys = ["list_id", "pos"]
+        seen = spark.read.parquet(store).select(*keys).join(new.select(*keys), keys, "left_semi")
+        new = new.join(seen, keys, "left_anti")
     new.write.mode("append").parquet(store)
 
 
