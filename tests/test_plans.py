@@ -82,3 +82,49 @@ def test_one_url_holding_a_third_of_the_cards(spark):
     per_list = {(r.list_id, r.url): r.pos for r in C.dedup_by_url(cards).collect()}
     assert per_list[(0, "https://market.example/item/hot/")] == 0
     assert len(per_list) == len({(r.list_id, r.url) for r in rows if r.url})
+
+
+def test_running_ranks_across_many_chunks(spark):
+    from gleaner.plans.capture_jobs import union_lists
+    # Made-up list far longer than one chunk of positions, with gaps in pos.
+    n = 10000
+    cards = spark.range(n).select(
+        F.lit(1).cast("long").alias("list_id"), (F.col("id") * 2).cast("int").alias("pos"),
+        F.concat(F.lit("https://market.example/item/"), F.col("id").cast("string")).alias("url"),
+        F.when(F.col("id") % 3 == 0, F.lit("")).when(F.col("id") % 3 == 1, F.lit("디지털기기"))
+        .otherwise(F.lit("도서")).alias("category"))
+    got = {r.pos: r.rank for r in C.order_known_first(
+        C.prefilter_category(C.dedup_by_url(cards))).collect()}
+    kept = [(r.pos, r.category) for r in cards.collect() if r.category in ("", "디지털기기")]
+    order = sorted(kept, key=lambda x: (x[1] == "", x[0]))
+    assert got == {pos: i for i, (pos, _) in enumerate(order)}
+    # Seed lines of two made-up files, longer than a chunk.
+    lines = spark.range(9000).select(
+        (F.col("id") % 2).alias("file_id"), (F.col("id") + 1).cast("int").alias("line_no"),
+        F.concat(F.lit("https://market.example/kr/buy-sell/?search="),
+                 (F.col("id") % 50).cast("string")).alias("url"))
+    captures = spark.createDataFrame([(7, "https://market.example/kr/buy-sell/?search=3")],
+                                     "list_id long, list_url string")
+    rows = union_lists(lines, captures).collect()
+    expected = sorted((r.file_id, r.line_no, r.url) for r in lines.collect())
+    assert sorted((r.seed_no, r.list_url) for r in rows) == [
+        (i + 1, u) for i, (_, _, u) in enumerate(expected)]
+    assert {r.list_id for r in rows if r.list_url.endswith("=3")} == {7}
+
+
+def test_batch_cap_on_long_lists(spark):
+    # Made-up lists: list 1 has 60 batches of 24 cards; list 2 lacks batch 3.
+    rows = [(1, b * 24 + i, b) for b in range(60) for i in range(24)]
+    rows += [(2, b * 20 + i, b) for b in (0, 1, 2, 4, 5) for i in range(20)]
+    cards = spark.createDataFrame(rows + rows[:30], "list_id long, pos int, batch_no int")
+
+    def accepted(stop_at_empty):
+        return {(r.list_id, r.batch_no) for r in
+                C.batch_acceptance(cards, stop_at_empty=stop_at_empty).collect()}
+
+    # 41 full batches (984 cards) come before batch 41, which is the last taken.
+    assert {b for l, b in accepted(True) if l == 1} == set(range(42))
+    assert {b for l, b in accepted(True) if l == 2} == {0, 1, 2}
+    assert {b for l, b in accepted(False) if l == 2} == {0, 1, 2, 4, 5}
+    capped = C.cap_list_batches(cards).where("list_id = 1").select("pos").distinct().count()
+    assert capped == 42 * 24
