@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleaner.functions.text import _col, empty_if_null, strip_or_empty
+from gleaner.functions.text import WS, _col, empty_if_null, strip_or_empty
 
 # Marketplace origin that relative item links are resolved against.
 MARKET_ORIGIN = "https://market.example"
@@ -70,3 +70,29 @@ def price_band(price_won: Column | str) -> Column:
             .when(p < 500000, "100k-500k")
             .when(p < 1000000, "500k-1m")
             .otherwise("1m+"))
+
+
+# Prefix of a bumped (re-promoted) listing's time text.
+BUMPED = "끌올"
+# Relative-time units of the time text, in minutes: minute, hour, day, week,
+# month (two spellings).
+AGE_UNITS = (("분", 1), ("시간", 60), ("일", 1440), ("주", 10080), ("달", 43200), ("개월", 43200))
+_AGE = (rf"^(?:{BUMPED}{WS}*)?([0-9]+){WS}*({'|'.join(u for u, _ in AGE_UNITS)}){WS}*전$")
+
+
+def is_bumped(time_text: Column | str) -> Column:
+    """The trimmed time text starts with the bump marker."""
+    return strip_or_empty(time_text).startswith(BUMPED)
+
+
+def age_minutes(time_text: Column | str) -> Column:
+    """Age in minutes from a relative time text such as '3시간 전' or
+    '끌올 2일 전'; NULL when the text has no such form."""
+    t = strip_or_empty(time_text)
+    n = F.regexp_extract(t, _AGE, 1)
+    unit = F.regexp_extract(t, _AGE, 2)
+    factor = None
+    for name, minutes in AGE_UNITS:
+        factor = (F.when(unit == name, F.lit(minutes)) if factor is None
+                  else factor.when(unit == name, F.lit(minutes)))
+    return F.when(n != "", n.try_cast("long") * factor)

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.functions.listing import BADGES_FULL, BADGES_SOLD, normalize_status, parse_price
+from gleaner.functions.listing import (
+    BADGES_FULL, BADGES_SOLD, age_minutes, is_bumped, normalize_status, parse_price,
+)
 from gleaner.functions.urls import search_url
 from gleaner.plans import sql_parts as S
 from gleaner.operators import cards as C
@@ -41,6 +43,13 @@ def query_normalize_status(spark: SparkSession, root: str) -> DataFrame:
         normalize_status("badge", BADGES_SOLD).alias("status_sold"))
 
 
+def query_listing_age(spark: SparkSession, root: str) -> DataFrame:
+    """Per card: whether it was bumped and its age in minutes at capture."""
+    return read_cards(spark, root, ["time"]).select(
+        "list_id", "pos", "time", is_bumped("time").alias("bumped"),
+        age_minutes("time").alias("age_minutes"))
+
+
 def query_build_search_urls(spark: SparkSession, root: str) -> DataFrame:
     specs = read_table(spark, root, "search_specs")
     return specs.select("spec_id", search_url("keyword", "min_price", "max_price").alias("search_url"))
@@ -333,3 +342,14 @@ UPSERT_LISTINGS_SQL = (
     "FROM c GROUP BY url), l AS (SELECT url, title, price, badge FROM c QUALIFY row_number() "
     "OVER (PARTITION BY url ORDER BY captured_at DESC, list_id DESC, pos DESC) = 1) "
     "SELECT url, first_seen, last_seen, sightings, title, price, badge FROM a JOIN l USING (url)")
+
+_T = S.strip("coalesce(time, '')")
+_AGE_RE = "'^(?:끌올" + S.WS + "*)?([0-9]+)" + S.WS + "*(분|시간|일|주|달|개월)" + S.WS + "*전$'"
+
+LISTING_AGE_SQL = (
+    f"WITH {S.CARDS}, t AS (SELECT list_id, pos, time, {_T} t FROM cards) "
+    "SELECT list_id, pos, time, starts_with(t, '끌올') bumped, "
+    f"TRY_CAST(NULLIF(regexp_extract(t, {_AGE_RE}, 1), '') AS BIGINT) * "
+    f"CASE regexp_extract(t, {_AGE_RE}, 2) WHEN '분' THEN 1 WHEN '시간' THEN 60 "
+    "WHEN '일' THEN 1440 WHEN '주' THEN 10080 WHEN '달' THEN 43200 WHEN '개월' THEN 43200 END "
+    "age_minutes FROM t")
