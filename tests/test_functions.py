@@ -51,3 +51,24 @@ def test_search_urls_and_slugs(spark):
     assert _one(spark, host_slug, ["http://h.example:8080/", "file:///x", "https://café.example/",
                                    "https://__/"]) == ["h.example_8080", "out", "caf_.example",
                                                        "output"]
+
+
+def test_provenance_stamp_is_utc_in_any_session_zone(spark):
+    import datetime as dt
+
+    from gleaner.operators.cards import stamp_provenance
+    cards = spark.createDataFrame([(1, 0), (1, 1), (2, 0)], "list_id long, pos int")
+    lists = spark.createDataFrame([(1, "https://market.example/kr/buy-sell/?search=a")],
+                                  "list_id long, list_url string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    try:
+        rows = stamp_provenance(cards, lists).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    stamps = {r.scraped_at_utc for r in rows}
+    assert len(stamps) == 1
+    stamp = dt.datetime.fromisoformat(stamps.pop())
+    assert stamp.utcoffset() == dt.timedelta(0)
+    assert abs(dt.datetime.now(dt.timezone.utc) - stamp) < dt.timedelta(minutes=5)
+    assert {r.list_id: r.source_list_url for r in rows}[2] == ""
