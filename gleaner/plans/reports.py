@@ -88,20 +88,22 @@ def hot_items(cards: DataFrame, k: int = 20) -> DataFrame:
 
 
 def duplicate_card_report(raw_cards: DataFrame) -> DataFrame:
-    """Per list: raw rows, distinct cards, repeated rows and repeated URLs."""
-    rows = raw_cards.groupBy("list_id").agg(F.count(F.lit(1)).alias("rows"))
-    cards = raw_cards.dropDuplicates()
-    url = F.when(C.has_url(cards), F.col("url"))
-    per_list = cards.groupBy("list_id").agg(
+    """Per list: raw rows, distinct cards, repeated rows, cards without URL,
+    distinct URLs and cards repeating a URL. One scan: copies of a card are
+    counted by a per-card aggregate (partial before its shuffle), then
+    summed per list."""
+    per_card = raw_cards.groupBy("list_id", "pos", "url").agg(F.count(F.lit(1)).alias("copies"))
+    url = F.when(C.has_url(per_card), F.col("url"))
+    per_list = per_card.groupBy("list_id").agg(
+        F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("cards"),
         F.count_if(url.isNull()).alias("no_url"),
         F.countDistinct(url).alias("urls"),
         F.count(url).alias("_with_url"))
-    return (rows.join(per_list, "list_id")
-            .select("list_id", "rows", "cards",
-                    (F.col("rows") - F.col("cards")).alias("repeated_rows"),
-                    "no_url", "urls",
-                    (F.col("_with_url") - F.col("urls")).alias("repeated_urls")))
+    return per_list.select("list_id", "rows", "cards",
+                           (F.col("rows") - F.col("cards")).alias("repeated_rows"),
+                           "no_url", "urls",
+                           (F.col("_with_url") - F.col("urls")).alias("repeated_urls"))
 
 
 def seller_activity(details: DataFrame) -> DataFrame:
