@@ -165,7 +165,8 @@ def keyword_match_counts(spark: SparkSession, specs: DataFrame, cards: DataFrame
                 & (F.col("t").isNotNull() | (F.size(s["tokens"]) == 0))
             lo_ok = s["lo"].isNull() | (F.col("p").isNotNull() & (F.col("p") >= s["lo"]))
             hi_ok = s["hi"].isNull() | (F.col("p").isNotNull() & (F.col("p") <= s["hi"]))
-            return F.coalesce(title_ok & lo_ok & hi_ok, F.lit(False))
+            # Cheap bound checks first: the token test runs only for cards in range.
+            return F.coalesce(lo_ok & hi_ok & title_ok, F.lit(False))
 
         hits = (triples.withColumn("_specs", arr)
                 .select("url", F.explode(F.filter("_specs", matches)).alias("s"))
