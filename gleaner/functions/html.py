@@ -129,6 +129,15 @@ class _Builder(HTMLParser):
         self.stack[-1].children.append(Node("#comment", parent=self.stack[-1]))
 
 
+def fail_soft(read, html, default):
+    """``read(html)``, or ``default`` when the page breaks the reader: one
+    malformed page must not fail the task that holds it."""
+    try:
+        return read(html)
+    except Exception:
+        return default
+
+
 def parse(html: str | None) -> Node | None:
     if html is None:
         return None
