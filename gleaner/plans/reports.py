@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleaner.functions.listing import (
-    BADGES_SOLD, RESERVED, SOLD_STATUSES, normalize_status, parse_price, price_band,
+    BADGES_SOLD, RESERVED, SOLD_STATUSES, is_bumped, normalize_status, parse_price, price_band,
 )
 from gleaner.functions.text import empty_if_null, strip_or_empty
 from gleaner.plans import sql_parts as S
@@ -258,6 +258,16 @@ def relisted_items(cards: DataFrame) -> DataFrame:
                     utc_date("_last").alias("last_day")))
 
 
+def bump_share_by_category(cards: DataFrame) -> DataFrame:
+    """Per card category ('' for NULL) and UTC capture day: cards, bumped
+    cards (time text starting with the bump marker) and their share."""
+    c = cards.select(empty_if_null("category").alias("category"),
+                     utc_date("captured_at").alias("day"), is_bumped("time").alias("b"))
+    return (c.groupBy("category", "day").agg(F.count(F.lit(1)).alias("cards"),
+                                             F.count_if("b").alias("bumped"))
+            .withColumn("bumped_share", (F.col("bumped") / F.col("cards")).cast("double")))
+
+
 # --- queries over a folder of tables ----------------------------------------
 
 def query_category_price_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -322,6 +332,10 @@ def query_relisted_items(spark: SparkSession, root: str) -> DataFrame:
     return relisted_items(read_cards(spark, root, ["url", "title", "captured_at"]))
 
 
+def query_bump_share_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return bump_share_by_category(read_cards(spark, root, ["category", "captured_at", "time"]))
+
+
 def query_detail_fetch_health(spark: SparkSession, root: str) -> DataFrame:
     return detail_fetch_health(read_details(spark, root))
 
@@ -441,3 +455,9 @@ RELISTED_ITEMS_SQL = (
     "u AS (SELECT url, count(DISTINCT t) titles, count(*) cards, count(DISTINCT list_id) lists, "
     f"min({S.utc_day('captured_at')}) first_day, max({S.utc_day('captured_at')}) last_day "
     "FROM c GROUP BY url) SELECT * FROM u WHERE titles > 1")
+
+BUMP_SHARE_BY_CATEGORY_SQL = (
+    f"WITH {S.CARDS}, c AS (SELECT coalesce(category, '') category, "
+    f"{S.utc_day('captured_at')} AS day, starts_with({S.strip("coalesce(time, '')")}, '끌올') b "
+    "FROM cards) SELECT category, day, count(*) cards, count(*) FILTER (WHERE b) bumped, "
+    "CAST(count(*) FILTER (WHERE b) AS DOUBLE) / count(*) bumped_share FROM c GROUP BY 1, 2")
