@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,19 +43,16 @@ def work_dir(spark: SparkSession) -> str:
 
     Jobs that must cut lineage or write intermediate tables put them here, so
     that they survive the loss of an executor. The folder must be on storage
-    that every node sees; the session (or the cluster) names it.
+    that every node sees; the session (or the cluster) names it. Without one,
+    they go into the warehouse folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        # A single-machine session (tests, notebooks): a fresh local folder is shared
-        # by every executor thread, so it serves as the work folder.
-        path = tempfile.mkdtemp(prefix="gleaner-work-")
-        spark.sparkContext.setCheckpointDir(path)
+        # The warehouse is the other folder that all nodes share.
+        path = spark.conf.get("spark.sql.warehouse.dir") + "/_work"
     return path.rstrip("/")
 
 

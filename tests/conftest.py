@@ -13,9 +13,10 @@ os.environ.setdefault("TZ", "UTC")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session("local[4]", 8, app_name="gleaner-tests",
-                            extra={"spark.sql.session.timeZone": "UTC"})
+                            extra={"spark.sql.session.timeZone": "UTC",
+                                   "spark.checkpoint.dir": str(tmp_path_factory.mktemp("work"))})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
