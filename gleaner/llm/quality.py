@@ -44,19 +44,11 @@ def words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
 
 
-def adjacent(items: Column, n: int, combine) -> Column:
-    """``combine`` of each ``n`` items that follow each other."""
-    return F.transform(F.sequence(F.lit(0), F.size(items) - n),
-                       lambda i: combine(*(F.get(items, i + k) for k in range(n))))
-
-
-def buckets(hashes: Column, n: int = BUCKETS) -> Column:
-    """The buckets of all words and word pairs of a list of word hashes."""
-    single = F.transform(hashes, lambda h: h.bitwiseAND(n - 1).cast("int"))
-    pairs = F.zip_with(F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - 1, F.lit(0))),
-                       F.slice(hashes, F.lit(2), F.greatest(F.size(hashes) - 1, F.lit(0))),
-                       lambda a, b: F.xxhash64(a, b).bitwiseAND(n - 1).cast("int"))
-    return F.concat(single, pairs)
+def followed(items: Column, others: Column, by: int) -> Column:
+    """One hash of each item with the one of ``others`` that stands ``by`` places later."""
+    n = F.greatest(F.least(F.size(items), F.size(others) - by), F.lit(0))
+    return F.zip_with(F.slice(items, F.lit(1), n), F.slice(others, F.lit(1 + by), n),
+                      lambda a, b: F.xxhash64(a, b))
 
 
 def repeated_words(windows: Column) -> Column:
@@ -87,7 +79,8 @@ def _let(value: Column, body) -> Column:
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
-    ``n_repeat_words`` of each whole text, and ``_hashes`` of its words."""
+    ``n_repeat_words`` of each whole text, and the hashes of
+    its words and word pairs as ``_hashes`` and ``_pairs``."""
     value = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(value, "\n"), lambda line: line.rlike(_WORD))
     return docs.withColumns({
@@ -98,9 +91,9 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "_hashes": F.transform("_words", lambda w: F.xxhash64(w)),
-    }).withColumn("_windows", F.when(F.col("n_words") < 3, F.array().cast("array<bigint>")).otherwise(
-        adjacent(F.col("_hashes"), 3, F.xxhash64))
-    ).withColumn("n_repeat_words", repeated_words(F.col("_windows"))).drop("_words", "_windows")
+    }).withColumn("_pairs", followed(F.col("_hashes"), F.col("_hashes"), 1)) \
+        .withColumn("_windows", followed(F.col("_pairs"), F.col("_hashes"), 2)) \
+        .withColumn("n_repeat_words", repeated_words(F.col("_windows"))).drop("_words", "_windows")
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, id_: str = "doc_id", text: str = "text", n: int = BUCKETS,
@@ -111,9 +104,11 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_: str = "doc_id", text: s
     are used. All documents count towards the corpus."""
     sample = (trusted.select(F.col(id_).alias("_trusted")).where(F.col("_trusted").isNotNull()).distinct()
               .orderBy(F.xxhash64("_trusted"), "_trusted").limit(max_trusted))
-    hashed = docs.select(F.col(id_).alias("_id"), F.transform(words(F.col(text)), lambda w: F.xxhash64(w)).alias("_h"))
+    hashed = (docs.select(F.col(id_).alias("_id"), F.transform(words(F.col(text)), lambda w: F.xxhash64(w)).alias("_h"))
+              .withColumn("_h", F.concat("_h", followed(F.col("_h"), F.col("_h"), 1))))
     counts = (hashed.join(F.broadcast(sample), F.col("_id") == F.col("_trusted"), "left")
-              .select(F.col("_trusted").isNotNull().alias("t"), F.explode(buckets(F.col("_h"), n)).alias("b"))
+              .select(F.col("_trusted").isNotNull().alias("t"), F.explode("_h").alias("h"))
+              .select("t", F.col("h").bitwiseAND(n - 1).cast("int").alias("b"))
               .groupBy("b").agg(F.count("*").alias("all"), F.count_if("t").alias("trusted")))
     rows = counts.collect()  # at most one per bucket
     share = sum(r.trusted for r in rows) / max(1, sum(r["all"] for r in rows))
@@ -130,9 +125,14 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_: str = "doc_id", text
 
     ``trusted`` holds the ids of documents known to be good."""
     ratios = F.split(F.lit(",".join(map(repr, log_ratios(docs, trusted, id_, text)))), ",").cast("array<double>")
-    total = F.aggregate(buckets(F.col("_hashes")), F.lit(0.0), lambda sum_, b: sum_ + F.get(ratios, b))
+
+    def total(hashes: str) -> Column:
+        return F.aggregate(hashes, F.lit(0.0),
+                           lambda sum_, h: sum_ + F.get(ratios, h.bitwiseAND(BUCKETS - 1).cast("int")))
+
     made = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score")
-    scored = text_statistics(docs, text).withColumn("score", total / F.greatest(2 * F.col("n_words") - 1, F.lit(1)))
+    scored = text_statistics(docs, text).withColumn(
+        "score", (total("_hashes") + total("_pairs")) / F.greatest(2 * F.col("n_words") - 1, F.lit(1)))
     # A generated row keeps later filters from computing all this again for each column they use.
     whole = scored.select(*(c for c in docs.columns if c.lower() not in made), F.inline(F.array(F.struct(*made))))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
