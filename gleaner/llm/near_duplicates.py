@@ -11,7 +11,7 @@ Signatures are cut into bands; documents that agree on a band are candidates. Wi
 band's bucket, each document is compared with two hubs instead of with all others: the one
 that meets most documents over all buckets, as an original does among its edited copies,
 and the one with the smallest id. Those like neither hub go into finer buckets, of documents
-that agree on one more band, until no bucket has two left. A comparison is exact, on the sets of shingles. Exact
+that agree on one more band, until no bucket has two left that aren't connected. A comparison is exact, on the sets of shingles. Exact
 copies are merged before, so a text that occurs a million times costs one signature
 row, and the similar pairs are joined into classes in passes over tables.
 
@@ -188,11 +188,13 @@ def shared_buckets(rows: DataFrame) -> DataFrame:
     return stage(rows.join(counts, "bucket"), "buckets")
 
 
-def similar_links(signatures: DataFrame, similarity: float) -> DataFrame:
-    """Enough similar pairs (``a`` < ``b``) to connect the similar documents of all buckets."""
+def similar_classes(signatures: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``component``, the smallest id it is connected to, of all documents
+    with a similar one."""
     rows = shared_buckets(signatures.select("id", F.posexplode("bands").alias("band", "bucket")))
     inside = stage(signatures.join(rows.select("id").distinct(), "id", "left_semi"), "candidates")
     links = inside.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    classes = links.toDF("node", "component")
     while not rows.isEmpty():
         # The centre of a bucket is the document that meets most others over all buckets.
         meets = rows.groupBy("id").agg((F.sum("n") * (1 << 20) + F.pmod(F.xxhash64("id"), F.lit(1 << 20))).alias("m"))
@@ -207,12 +209,18 @@ def similar_links(signatures: DataFrame, similarity: float) -> DataFrame:
         rest = compared.where("id != centre and id != first")
         for hub in ("centre", "first"):
             rest = rest.join(linked.select(F.col("a").alias("id"), F.col("b").alias(hub)), ["id", hub], "left_anti")
-        # Those like neither meet again where they agree on one more band.
-        finer = rest.join(inside.select("id", "bands"), "id").select(
-            "id", F.col("bucket").alias("old"), F.col("band").alias("from"), F.posexplode("bands").alias("band", "key"))
-        rows = shared_buckets(finer.where(F.col("band") > F.col("from"))
-                              .select("id", F.xxhash64("old", "key").alias("bucket"), "band"))
-    return links
+        if not found.isEmpty():
+            classes = connected_components(links)
+        # Those like neither meet again where they agree on one more band, unless all are connected by now.
+        known = stage(rest.join(classes, rest["id"] == classes["node"], "left")
+                      .select("id", "bucket", "band", F.coalesce("component", "id").alias("class")), "rest")
+        open_ = known.groupBy("bucket").agg(F.min("class").alias("l"), F.max("class").alias("h")).where("l < h")
+        finer = (known.join(open_, "bucket", "left_semi").join(inside.select("id", "bands"), "id")
+                 .select("id", "bucket", "band", F.posexplode(F.slice("bands", F.col("band") + 2, F.size("bands")))
+                         .alias("later", "key")))
+        rows = shared_buckets(finer.select("id", (F.col("band") + F.col("later") + 1).alias("band"),
+                                           F.xxhash64("bucket", "key").alias("bucket")))
+    return classes
 
 
 def group_near_duplicates(docs: DataFrame, id_: str = "doc_id", text: str = "text", output: str = "class_id",
@@ -225,7 +233,7 @@ def group_near_duplicates(docs: DataFrame, id_: str = "doc_id", text: str = "tex
     signatures = stage(signed(docs, id_, text, bands, band_rows, shingle_words, by_count), "signatures")
     copies = signatures.groupBy("copy").agg(F.min("id").alias("first"))
     single = signatures.join(copies.select(F.col("first").alias("id")), "id", "left_semi")
-    classes = connected_components(similar_links(single, similarity))
+    classes = similar_classes(single, similarity)
     firsts = (copies.join(classes, copies["first"] == classes["node"], "left")
               .select("copy", F.coalesce("component", "first").alias("class")))
     return (signatures.select("id", "copy").join(firsts, "copy")
