@@ -26,6 +26,12 @@ def _bytes_of_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@lru_cache(maxsize=1)
+def _plain(vocabulary: str):
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(vocabulary)
+
+
 @lru_cache(maxsize=2)
 def encoder(vocabulary: str) -> tuple[Callable[[str], list[int]], type]:
     """A function from text to ids, and the narrowest integer type that holds them.
@@ -34,7 +40,6 @@ def encoder(vocabulary: str) -> tuple[Callable[[str], list[int]], type]:
     ``tokenizers`` and with equal ids. It refuses a few texts, such as those with
     very long runs of white space; ``tokenizers`` encodes these."""
     import tiktoken
-    from tokenizers import Tokenizer
 
     with open(vocabulary, encoding="utf-8") as file:
         model = json.load(file)
@@ -43,7 +48,6 @@ def encoder(vocabulary: str) -> tuple[Callable[[str], list[int]], type]:
     ranks = {bytes(letters[c] for c in token): number
              for token, number in model["model"]["vocab"].items() if token not in special}
     fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    slow = Tokenizer.from_file(vocabulary)
 
     def encode(text: str) -> list[int]:
         try:
@@ -51,7 +55,7 @@ def encoder(vocabulary: str) -> tuple[Callable[[str], list[int]], type]:
         except BaseException as error:  # a panic of the extension isn't an Exception
             if isinstance(error, (KeyboardInterrupt, SystemExit, MemoryError)):
                 raise
-            return slow.encode(text, add_special_tokens=False).ids
+            return _plain(vocabulary).encode(text, add_special_tokens=False).ids
 
     largest = max(*ranks.values(), *special.values())
     return encode, np.uint16 if largest < 1 << 16 else np.uint32

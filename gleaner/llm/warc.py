@@ -176,8 +176,8 @@ def read_archives(files: DataFrame, split_bytes: int = 32 << 20, with_payload: b
                             rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, _ARROW_RECORDS)
 
-    # Splits are few and cheap to move, and each means much reading.
-    return splits.repartition("path", "start").mapInArrow(read, RECORDS)
+    # A split is a tiny row that means much reading, so each gets a task of its own.
+    return splits.repartition(max(1, splits.count())).mapInArrow(read, RECORDS)
 
 
 def query_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
