@@ -6,14 +6,13 @@ after parsing -- URL resolution, filtering, deduplication, counting -- is done
 by Spark expressions. The builder follows the HTML5 rules that matter for
 these pages: void elements, ``<p>`` closed by block elements, ``<li>``/``<dd>``/
 ``<dt>`` closing their open sibling, a new ``<a>`` closing an open one,
-``script``/``style`` as raw text, comments kept out of text, character
-references decoded, and end tags without an open element ignored. It does not
+comments kept out of text, and end tags without an open element ignored. It does not
 repair tables or rebuild formatting elements across blocks.
 """
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+from gleaner.functions.markup import tokens
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr "
                  "keygen".split())
@@ -73,9 +72,10 @@ class Node:
         return node
 
 
-class _Builder(HTMLParser):
+class _Builder:
+    """Builds the tree from a page's tags, comments and texts."""
+
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.root = Node("#document")
         self.stack = [self.root]
 
@@ -100,19 +100,12 @@ class _Builder(HTMLParser):
             self._pop_to("a")
         elif tag == "option":
             self._pop_to("option", SCOPE_STOP)
-        values = {}
-        for k, v in attrs:
-            values.setdefault(k, "" if v is None else v)
         parent = self.stack[-1]
-        node = Node(tag, values, parent)
+        node = Node(tag, attrs, parent)
         parent.children.append(node)
         if tag not in VOID:
             self.stack.append(node)
 
-    def handle_startendtag(self, tag, attrs):
-        # HTML ignores the self-closing flag on non-void elements.
-        self.handle_starttag(tag, attrs)
-
     def handle_endtag(self, tag):
         if tag in VOID:
             return
@@ -125,28 +118,24 @@ class _Builder(HTMLParser):
         else:
             parent.children.append(Node("#text", parent=parent, text=data))
 
-    def handle_comment(self, data):
+    def handle_comment(self):
         self.stack[-1].children.append(Node("#comment", parent=self.stack[-1]))
 
 
-def fail_soft(read, html, default):
-    """``read(html)``, or ``default`` when the page breaks the reader: one
-    malformed page must not fail the task that holds it."""
-    try:
-        return read(html)
-    except Exception:
-        return default
-
-
 def parse(html: str | None) -> Node | None:
+    """The tree of a page; None for NULL. Every text has one, however broken."""
     if html is None:
         return None
     builder = _Builder()
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:
-        pass
+    for kind, value, attributes in tokens(html):
+        if kind == "start":
+            builder.handle_starttag(value, attributes)
+        elif kind == "end":
+            builder.handle_endtag(value)
+        elif kind == "text":
+            builder.handle_data(value)
+        else:
+            builder.handle_comment()
     return builder.root
 
 

@@ -187,13 +187,3 @@ def test_slim_details_equal_the_full_ones(spark):
     full = E.extract_details(caps).select("capture_id", "title", "location", "category")
     slim = E.extract_details_slim(caps).select("capture_id", "title", "location", "category")
     assert slim.count() == full.count() and slim.exceptAll(full).count() == 0
-
-
-def test_a_page_that_breaks_a_reader_fails_soft():
-    from gleaner.functions import html as H
-
-    def broken(_):
-        raise ValueError("made-up failure")
-
-    assert H.fail_soft(broken, "<p>x</p>", []) == []
-    assert H.fail_soft(H.read_cards, "<a data-gtm='search_article'>", []) != []
