@@ -32,11 +32,10 @@ from gleaner.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 
-PIECES = "array<struct<start:bigint,length:bigint,ids:binary,sequence_id:bigint,offset:bigint>>"
-_ARROW_PIECES = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
-                                    ("sequence_id", pa.int64()), ("offset", pa.int64())]))
+PIECES = (("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("sequence_id", pa.int64()),
+          ("offset", pa.int64()))
 #: Texts are tokenized and handed on in groups of about so many characters.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 1_000_000
 
 
 def tokenized(docs: DataFrame, text: str, vocabulary: str, end_id: int) -> DataFrame:
@@ -88,15 +87,20 @@ def pack(docs: DataFrame, text: str = "text", sequence_tokens: int = SEQUENCE_TO
         offsets[part], before = before, before + n
     shared = docs.sparkSession.sparkContext.broadcast(offsets)
 
-    @F.arrow_udf(PIECES)
-    def cut(ids: pa.Array, parts: pa.Array, places: pa.Array) -> pa.Array:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = encoder(vocabulary)[1]
-        return pa.array([
-            windows(np.frombuffer(i.as_py(), kind), shared.value[part.as_py()] + place.as_py(), sequence_tokens)
-            for i, part, place in zip(ids, parts, places, strict=True)], _ARROW_PIECES)
-
-    pieces = stored.select(*rest, F.col("_n").alias("doc_tokens"), cut("_ids", "_part", "_place").alias("_pieces"))
-    return pieces.select(*rest, "doc_tokens", F.inline("_pieces"))
+        for batch in batches:
+            for group in in_groups(batch, "_ids"):
+                pieces = [windows(np.frombuffer(ids.as_py(), kind), shared.value[part.as_py()] + place.as_py(),
+                                  sequence_tokens)
+                          for ids, part, place in zip(*map(group.column, ("_ids", "_part", "_place")), strict=True)]
+                owners = group.select([*rest, "_n"]).take(np.repeat(np.arange(len(pieces)), [len(p) for p in pieces]))
+                made = pa.RecordBatch.from_pylist([p for own in pieces for p in own], pa.schema(PIECES))
+                yield pa.RecordBatch.from_arrays([*owners.columns, *made.columns], [*rest, "doc_tokens", *made.schema.names])
+
+    schema = stored.select(*rest, F.col("_n").alias("doc_tokens"), *(
+        F.lit(None).cast("binary" if name == "ids" else "long").alias(name) for name, _ in PIECES)).schema
+    return stored.mapInArrow(cut, schema)
 
 
 def windows(ids: np.ndarray, place: int, size: int) -> list[dict]:

@@ -106,8 +106,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_: str = "doc_id", text: s
               .orderBy(F.xxhash64("_trusted"), "_trusted").limit(max_trusted))
     hashed = (docs.select(F.col(id_).alias("_id"), F.transform(words(F.col(text)), lambda w: F.xxhash64(w)).alias("_h"))
               .withColumn("_h", F.concat("_h", followed(F.col("_h"), F.col("_h"), 1))))
+    # An inner explode would add a filter on the list's size, for which it is computed again.
     counts = (hashed.join(F.broadcast(sample), F.col("_id") == F.col("_trusted"), "left")
-              .select(F.col("_trusted").isNotNull().alias("t"), F.explode("_h").alias("h"))
+              .select(F.col("_trusted").isNotNull().alias("t"), F.explode_outer("_h").alias("h")).where("h IS NOT NULL")
               .select("t", F.col("h").bitwiseAND(n - 1).cast("int").alias("b"))
               .groupBy("b").agg(F.count("*").alias("all"), F.count_if("t").alias("trusted")))
     rows = counts.collect()  # at most one per bucket
