@@ -329,35 +329,39 @@ def _second_section(n):
     return len(sections) > 1 and sections[1] is n
 
 
-def _clean(node: Node) -> str:
-    import re
-    return re.sub(r"\n+", " ", node.text_content().strip())
-
-
-def _count_digits(text: str) -> str:
-    return "".join(ch for ch in text if "0" <= ch <= "9")
-
-
-def _utf16_len(text: str) -> int:
-    return sum(2 if ord(ch) > 0xFFFF else 1 for ch in text)
-
-
-def read_detail(html: str | None, fields=DETAIL_FIELDS) -> dict | None:
-    """The detail ``fields`` of an item page ('' when a part is absent); only
-    the requested fields are looked for."""
+# What the reader returns for each detail field: the field's own text, or the
+# texts among which Spark expressions choose (see gleaner.functions.details).
+RAW_PARTS = {
+    "description": ("body_text", "other_texts", "article_text"),
+    "chat_count": ("statistics",),
+    "interest_count": ("statistics",),
+    "view_count": ("statistics",),
+    "seller_nickname": ("user_links",),
+}
+LIST_PARTS = frozenset(("other_texts", "statistics", "user_links"))
+
+
+def raw_parts(fields) -> list[str]:
+    """The distinct parts that the detail ``fields`` need, in order."""
+    return list(dict.fromkeys(part for f in fields for part in RAW_PARTS.get(f, (f,))))
+
+
+def read_detail(html: str | None, parts) -> dict:
+    """The ``parts`` of an item page ('' or an empty list when absent, None for
+    a NULL page); only the requested parts are looked for."""
     root = parse(html)
     if root is None:
-        return None
-    want = set(fields)
-    out = dict.fromkeys(fields, "")
+        return dict.fromkeys(parts)
+    want = set(parts)
+    out = {part: [] if part in LIST_PARTS else "" for part in parts}
     if "title" in want:
         title = (_chain(root, [_main, _tag("article"), _tag_cls("div", "_4y5lbr4"), _tag("h1")])
                  or _chain(root, [_main, _tag("article"), _tag("h1")])
                  or _chain(root, [_tag("article"), _tag("h1")]))
         if title:
             out["title"] = _text(title[0])
-    if "description" in want:
-        out["description"] = _description(root)
+    if want & set(RAW_PARTS["description"]):
+        out.update(_description_texts(root))
     if "category" in want:
         h2 = (_chain(root, [_main, _tag("article"), _second_section, _tag("div"),
                             _tag_cls("h2", "_4y5lbr9")])
@@ -366,8 +370,8 @@ def read_detail(html: str | None, fields=DETAIL_FIELDS) -> dict | None:
             link = (_first(h2[0], lambda n: n.tag == "a" and n.attr_contains("href", "category_id"))
                     or _first(h2[0], _tag("a")))
             out["category"] = _text(link)
-    if want & {"chat_count", "interest_count", "view_count"}:
-        out.update({k: v for k, v in _engagement(root).items() if k in want})
+    if "statistics" in want:
+        out["statistics"] = _statistics(root)
     if "manner_temperature" in want:
         temp = (next((n for n in root.elements() if n.tag == "span" and n.has_class("yzp7msi")),
                      None)
@@ -376,10 +380,8 @@ def read_detail(html: str | None, fields=DETAIL_FIELDS) -> dict | None:
                                            _tag("span")])), None))
         if temp is not None and "°" in temp.text_content():
             out["manner_temperature"] = _text(temp)
-    if want & {"seller_nickname", "location"}:
-        seller, location = _seller_block(root)
-        out.update({k: v for k, v in (("seller_nickname", seller), ("location", location))
-                    if k in want})
+    if want & {"user_links", "location"}:
+        out.update({k: v for k, v in _seller_block(root).items() if k in want})
     if "image_count" in want:
         images = set()
         for preds in ([_tag("article"), _tag("img")],
@@ -390,57 +392,35 @@ def read_detail(html: str | None, fields=DETAIL_FIELDS) -> dict | None:
     return out
 
 
-def _description(root: Node) -> str:
+def _description_texts(root: Node) -> dict:
+    """The body paragraph, the first match of each other place a description can
+    stand in, and the first article, as they are."""
     body = next((n for n in root.elements() if n.tag == "p" and n.has_class("_4y5lbrd")), None)
-    d = _clean(body) if body is not None else ""
-    if not d:
-        for preds in ([_tag("article"), _tag("section"), _tag("p")],
-                      [_tag("article"), lambda n: n.attr_contains("class", "content")],
-                      [_tag("main"), _tag("section"), _tag("p")],
-                      [_tag("article"), _tag("p")]):
-            found = _chain(root, preds)
-            if found:
-                d = _clean(found[0])
-                if len(d) > 10:
-                    break
-    if not d:
-        article = next((n for n in root.elements() if n.tag == "article"), None)
-        if article is not None:
-            text = _clean(article)
-            if len(text) > 20:
-                d = text
-    return d
-
-
-def _engagement(root: Node) -> dict:
-    out = {}
+    article = next((n for n in root.elements() if n.tag == "article"), None)
+    others = []
+    for preds in ([_tag("article"), _tag("section"), _tag("p")],
+                  [_tag("article"), lambda n: n.attr_contains("class", "content")],
+                  [_tag("main"), _tag("section"), _tag("p")],
+                  [_tag("article"), _tag("p")]):
+        others += [n.text_content() for n in _chain(root, preds)[:1]]
+    return {"body_text": body.text_content() if body is not None else "",
+            "other_texts": others,
+            "article_text": article.text_content() if article is not None else ""}
+
+
+def _statistics(root: Node) -> list[str]:
     section = _chain(root, [_main, _tag("article"), _second_section])
-    if section:
-        for span in section[0].elements():
-            if span.tag != "span" or not span.has_class("_1pwsqmme"):
-                continue
-            t = _text(span)
-            if t.startswith("채팅"):
-                out["chat_count"] = _count_digits(t)
-            elif t.startswith("관심"):
-                out["interest_count"] = _count_digits(t)
-            elif t.startswith("조회"):
-                out["view_count"] = _count_digits(t)
-    return out
+    return [n.text_content() for n in (section[0].elements() if section else ())
+            if n.tag == "span" and n.has_class("_1pwsqmme")]
 
 
-def _seller_block(root: Node) -> tuple[str, str]:
+def _seller_block(root: Node) -> dict:
+    """Texts of the user links, and the location, around the profile link."""
     profile = next((n for n in root.elements()
                     if n.tag == "a" and n.attr_contains("aria-label", "프로필")), None)
     box = profile.closest("div") if profile is not None else None
     if box is None:
-        return "", ""
-    seller = ""
-    for a in box.elements():
-        if a.tag == "a" and a.attr_contains("href", "/kr/users/"):
-            t = _text(a)
-            if 0 < _utf16_len(t) < 50 and "프로필" not in t:
-                seller = t
-                break
-    loc = _first(box, lambda n: n.tag == "a" and n.attr_contains("href", "in="))
-    return seller, _text(loc)
+        return {"user_links": [], "location": ""}
+    return {"user_links": [a.text_content() for a in box.elements()
+                           if a.tag == "a" and a.attr_contains("href", "/kr/users/")],
+            "location": _text(_first(box, lambda n: n.tag == "a" and n.attr_contains("href", "in=")))}

@@ -1,11 +1,12 @@
 """A URL-keyed listing table that cards are merged into.
 
-The table is kept as an append-only store of distinct cards keyed by
-(list_id, pos). A merge appends only cards whose key is not stored yet (a
-left-anti join), in one write job whose commit is atomic, so merging the same
-cards again, in another order or split over several runs, leaves the store --
-and the URL table derived from it -- unchanged. The URL view is a keyed
-aggregate over the store with map-side combining.
+The folder holds two tables. ``cards`` is append-only and keeps every card once,
+by (list_id, pos), so that a card counts once however often it is merged.
+``listings`` has one row per URL. A merge first appends the cards not stored yet
+and then works out the listings of all URLs it was given anew from the stored
+cards. A merge that fails in between is therefore completed by running it again,
+and merging the same cards again, in another order or split over several runs,
+gives the same table.
 """
 
 from __future__ import annotations
@@ -14,20 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.operators.cards import has_url
+from gleaner.session import stage
 from gleaner.sources import fs
+from gleaner.sources.keyed_table import merge_keyed, read_keyed
 
 STORE_COLUMNS = ("url", "list_id", "pos", "captured_at", "title", "price", "badge")
+LISTING_COLUMNS = ("url", "first_seen", "last_seen", "sightings", "title", "price", "badge")
 
 
-def _store(table_dir: str) -> str:
-    return f"{table_dir.rstrip('/')}/cards"
+def _folders(table_dir: str) -> tuple[str, str]:
+    base = table_dir.rstrip("/")
+    return f"{base}/cards", f"{base}/listings"
 
 
-def merge_cards(spark: SparkSession, cards: DataFrame, table_dir: str) -> None:
-    """Merge cards into the table at ``table_dir`` (created on first use)."""
-    new = (cards.where(has_url(cards)).select(*STORE_COLUMNS)
-           .dropDuplicates(["list_id", "pos"]))
-    store = _store(table_dir)
+def _append_new(spark: SparkSession, cards: DataFrame, store: str) -> None:
+    new = cards.dropDuplicates(["list_id", "pos"])
     if fs.exists(spark, store):
         # Look up only the incoming keys in the store: for an incremental merge
         # the store is scanned against a small (broadcastable) key set rather
@@ -38,15 +40,40 @@ def merge_cards(spark: SparkSession, cards: DataFrame, table_dir: str) -> None:
     new.write.mode("append").parquet(store)
 
 
-def listing_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """One row per URL: first and last sighting, number of sightings and the
-    title, price and badge of the latest card (ties: largest (list_id, pos))."""
-    store = spark.read.parquet(_store(table_dir))
+def summarize_listings(cards: DataFrame) -> DataFrame:
+    """One row per URL of distinct cards: first and last sighting, number of
+    sightings and the title, price and badge of the latest card (ties: largest
+    (list_id, pos))."""
     latest = F.max(F.struct("captured_at", "list_id", "pos", "title", "price", "badge"))
-    return (store.groupBy("url")
+    return (cards.groupBy("url")
             .agg(F.min("captured_at").alias("first_seen"),
                  F.max("captured_at").alias("last_seen"),
                  F.count(F.lit(1)).alias("sightings"),
                  latest.alias("_l"))
             .select("url", "first_seen", "last_seen", "sightings",
                     "_l.title", "_l.price", "_l.badge"))
+
+
+def _most_seen(rows: DataFrame) -> DataFrame:
+    """Per URL the listing that counts the most cards. Stored cards only grow in
+    number, so that is the newest one."""
+    newest = F.max(F.struct("sightings", *[c for c in LISTING_COLUMNS if c not in ("url", "sightings")]))
+    return rows.groupBy("url").agg(newest.alias("_n")).select("url", "_n.*").select(*LISTING_COLUMNS)
+
+
+def merge_cards(spark: SparkSession, cards: DataFrame, table_dir: str) -> None:
+    """Merge cards into the table at ``table_dir`` (created on first use). Cards
+    without URL are left out."""
+    store, listings = _folders(table_dir)
+    given = cards.where(has_url(cards)).select(*STORE_COLUMNS)
+    _append_new(spark, given, store)
+    changed = spark.read.parquet(store).join(given.select("url").distinct(), "url", "left_semi")
+    merge_keyed(spark, listings, stage(summarize_listings(changed), "changed_listings"), ["url"],
+                _most_seen)
+
+
+def listing_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored listings, one row per URL (none before a card was merged)."""
+    store, listings = _folders(table_dir)
+    table = read_keyed(spark, listings)
+    return table if table is not None else summarize_listings(spark.read.parquet(store))

@@ -8,15 +8,39 @@ from pyspark.sql import functions as F
 from gleaner.functions.text import normalize_title
 from gleaner.plans import sql_parts as S
 from gleaner.operators import classify as K
+from gleaner.session import run_folder, stage
+from gleaner.sources.csv import read_csv, write_csv
 from gleaner.sources.tables import read_table
 
+ADDED_COLUMNS = ("predicted_type", "similarity_score")
 
-def _classified(spark: SparkSession, root: str) -> DataFrame:
+
+def classified_titles(spark: SparkSession, root: str, first: int | None = None) -> DataFrame:
+    """Classified titles; with ``first`` only those of the smallest vec_ids."""
     vectors = read_table(spark, root, "title_vectors")
+    if first is not None:
+        vectors = vectors.orderBy("vec_id").limit(first)
     centroids = K.label_centroids(read_table(spark, root, "label_examples"))
     return K.classify_titles(vectors, centroids)
 
 
+def write_classified_csv(classified: DataFrame, path: str, columns=("vec_id", "title")) -> str:
+    """Input ``columns`` first, then predicted type and score; no byte-order mark.
+    NULL (a missing score) is an empty field, an empty title is ``""``."""
+    cols = [c for c in columns if c not in ADDED_COLUMNS] + list(ADDED_COLUMNS)
+    return write_csv(classified, path, cols, bom=False, keep_nulls=True)
+
+
+def classify_csv(spark: SparkSession, source: str, target: str, centroids: DataFrame, encoder,
+                 threshold: float = K.DEFAULT_THRESHOLD) -> str:
+    """Classify the titles of a headed CSV and write all its columns, followed by
+    predicted type and score, as CSV to ``target``. ``encoder`` maps titles to
+    vectors of the same space as ``centroids``; titles a rule labels skip it."""
+    rows = read_csv(spark, source)
+    out = K.classify_titles(rows, centroids, threshold, embedding="_embedding", encoder=encoder)
+    return write_classified_csv(out, target, rows.columns)
+
+
 def label_distribution(classified: DataFrame) -> DataFrame:
     return classified.groupBy("predicted_type").agg(
         F.count(F.lit(1)).alias("titles"),
@@ -53,16 +77,19 @@ def query_best_label(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_classify_titles(spark: SparkSession, root: str) -> DataFrame:
-    return _classified(spark, root).select("vec_id", "title", "predicted_type", "similarity_score")
+    """Classify every title, write the result as CSV and return it."""
+    rows = stage(classified_titles(spark, root).select("vec_id", "title", *ADDED_COLUMNS), "classified")
+    write_classified_csv(rows, f"{run_folder(spark, 'classify_titles')}/classified.csv")
+    return rows
 
 
 def query_label_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return label_distribution(_classified(spark, root))
+    return label_distribution(classified_titles(spark, root))
 
 
 def query_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first ``n`` classified titles by vec_id (a top-n report)."""
-    return (_classified(spark, root).orderBy("vec_id").limit(n)
+    return (classified_titles(spark, root, first=n)
             .select("vec_id", "title", "predicted_type", "similarity_score"))
 
 

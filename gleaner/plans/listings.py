@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from gleaner.functions.listing import (
     BADGES_FULL, BADGES_SOLD, DEFAULT_CATEGORIES, SOLD_MIN_PRICE, SOLD_STATUSES,
-    category_allowed, category_allowed_or_blank,
+    category_allowed, category_allowed_or_blank, parse_price,
 )
 from gleaner.functions.text import empty_if_null
 from gleaner.plans import sql_parts as S
 from gleaner.operators import cards as C
 from gleaner.operators import details as D
-from gleaner.sources.csv import run_stamp, write_csv
+from gleaner.session import run_folder
+from gleaner.sources.csv import run_stamp, write_csv, write_headers
 from gleaner.sources.tables import read_cards, read_details
 
 # Card fields the listing jobs read. Copies of a card are not removed up front:
@@ -40,12 +41,13 @@ SLIM_COLUMNS = ("list_id", "pos", "url", "title", "price", "location", "time", "
 FULL_COLUMNS = ("list_id", "pos") + C.FULL_LAYOUT
 
 
-def accepted_unique_cards(cards: DataFrame, target: int = C.TARGET_CARDS) -> DataFrame:
+def accepted_unique_cards(cards: DataFrame, target: int | None = C.TARGET_CARDS) -> DataFrame:
     """Accepted batches -> well-formed, titled cards -> first card per URL.
 
     Batches are taken in batch_no order while fewer than ``target`` cards came
-    before (the first always); a gap in the batch numbers does not stop it."""
-    capped = C.cap_list_batches(cards, target, stop_at_empty=False)
+    before (the first always); a gap in the batch numbers does not stop it.
+    Without a ``target`` every batch is taken."""
+    capped = cards if target is None else C.cap_list_batches(cards, target, stop_at_empty=False)
     return C.dedup_by_url(C.filter_valid_cards(capped))
 
 
@@ -73,12 +75,12 @@ def export_order() -> list:
 def listings_full(cards: DataFrame, details: DataFrame, allowed=DEFAULT_CATEGORIES,
                   no_filter: bool = False, keyword: str | None = None,
                   min_price: int | None = None, max_price: int | None = None,
-                  with_order: bool = False) -> DataFrame:
+                  with_order: bool = False, target: int | None = C.TARGET_CARDS) -> DataFrame:
     """14-field listing table of allowed categories (full merge rules).
 
     ``keyword`` and the price bounds stand in for the filtering a search page
     does; they are off by default because captured lists are search results."""
-    df = accepted_unique_cards(cards)
+    df = accepted_unique_cards(cards, target)
     if min_price is not None or max_price is not None:
         df = C.filter_price_range(df, min_price, max_price).drop("price_won")
     df = C.with_status(df, BADGES_FULL)
@@ -132,25 +134,28 @@ def stage_counts(cards: DataFrame, details: DataFrame, kind: str = "sold",
     'full', 'slim' or 'sold'). ``extracted`` counts the distinct cards of the
     accepted batches; ``after_status_price`` equals ``after_dedup`` except in
     the sold job; ``skipped_category`` counts cards the list-category
-    prefilter drops; ``written`` the rows the job outputs. Every stage is a
-    keyed count, so no list is gathered in one task."""
+    prefilter drops; ``written`` the rows the job outputs. The unique cards are
+    joined to their details once and all later stages are counted as flags in
+    one keyed aggregate, so no list is gathered in one task."""
     accepted = C.batch_acceptance(cards, stop_at_empty=False)
     extracted = accepted.groupBy("list_id").agg(F.sum("n").cast("long").alias("extracted"))
     capped = cards.join(accepted.select("list_id", "batch_no"), ["list_id", "batch_no"], "left_semi")
     unique = C.dedup_by_url(C.filter_valid_cards(capped))
-    after_dedup = unique.groupBy("list_id").agg(F.count(F.lit(1)).alias("after_dedup"))
+    flagged = C.with_status(unique, BADGES_SOLD)
+    in_range = F.lit(True)
     if kind == "sold":
-        sp = C.filter_price_range(C.with_status(unique, BADGES_SOLD)
-                                  .where(F.col("status").isin(*SOLD_STATUSES)), min_price)
-    else:
-        sp = unique
-    sp = sp.withColumn("_pre_ok", category_allowed_or_blank("category", allowed))
-    merged = D.enrich_full(sp, details) if kind == "full" else D.enrich_slim(sp, details)
-    stage = merged.groupBy("list_id").agg(
-        F.count(F.lit(1)).alias("after_status_price"),
-        F.count_if(~F.col("_pre_ok")).alias("skipped_category"),
-        F.count_if(F.col("_pre_ok") & category_allowed("category", allowed)).alias("written"))
-    out = extracted.join(after_dedup, "list_id", "left").join(stage, "list_id", "left")
+        in_range = F.coalesce(F.col("status").isin(*SOLD_STATUSES)
+                              & (parse_price("price") >= min_price), F.lit(False))
+    flagged = (flagged.withColumn("_in_range", in_range)
+               .withColumn("_pre_ok", category_allowed_or_blank("category", allowed)))
+    merged = D.enrich_full(flagged, details) if kind == "full" else D.enrich_slim(flagged, details)
+    kept = F.col("_in_range") & F.col("_pre_ok") & category_allowed("category", allowed)
+    stages = merged.groupBy("list_id").agg(
+        F.count(F.lit(1)).alias("after_dedup"),
+        F.count_if("_in_range").alias("after_status_price"),
+        F.count_if(F.col("_in_range") & ~F.col("_pre_ok")).alias("skipped_category"),
+        F.count_if(kept).alias("written"))
+    out = extracted.join(stages, "list_id", "left")
     zero = F.lit(0).cast("long")
     return out.select("list_id", "extracted",
                       *[F.coalesce(c, zero).alias(c) for c in
@@ -170,37 +175,45 @@ _JOBS = {"full": (lambda c, d: listings_full(c, d, with_order=True), "", C.FULL_
 
 
 def run_listings(spark: SparkSession, root: str, folder: str, kind: str = "full",
-                 stamp: str | None = None) -> tuple[str, DataFrame]:
+                 stamp: str | None = None) -> tuple[str, DataFrame, DataFrame]:
     """Run a listing job end to end: write its CSV export under ``folder``
-    (named by the local run time) and its stage counts next to it as JSON
-    lines; returns the export path and the counts.
+    (named by the local run time) and its rows and stage counts next to it;
+    returns the export path, the rows and the counts.
 
     The full and slim jobs write one export per run, a header-only one when
-    nothing is left. The sold job writes one export per list, so a list whose
-    status and price filters leave no row gets no file."""
+    nothing is left. The sold job writes one export per list: none for a list
+    whose status and price filters leave no row, a header-only one for a list
+    that loses its last row to the category filter."""
     make, prefix, layout = _JOBS[kind]
     cards, details = _cards(spark, root), read_details(spark, root)
-    rows = make(cards, details)
     path = f"{folder.rstrip('/')}/{stamp or run_stamp(prefix)}"
+    make(cards, details).write.parquet(f"{path}.rows")
+    rows = spark.read.parquet(f"{path}.rows")
     write_csv(rows, f"{path}.csv", layout, bom=True, order=export_order(),
               per="list_id" if kind == "sold" else None)
     counts = stage_counts(cards, details, kind)
     counts.write.json(f"{path}.counts")
-    return f"{path}.csv", spark.read.schema(counts.schema).json(f"{path}.counts")
+    counts = spark.read.schema(counts.schema).json(f"{path}.counts")
+    if kind == "sold":
+        write_headers(counts.where("after_status_price > 0 AND written = 0"), f"{path}.csv",
+                      layout, per="list_id")
+    return f"{path}.csv", rows.drop(ORDER_FLAG), counts
 
 
 # --- queries over a folder of tables ----------------------------------------
+# Each listing query is a whole run: it writes its export and stage counts into
+# a new folder of the work folder and returns the listings.
 
 def query_listings_full(spark: SparkSession, root: str) -> DataFrame:
-    return listings_full(_cards(spark, root), read_details(spark, root))
+    return run_listings(spark, root, run_folder(spark, "listings_full"), "full")[1]
 
 
 def query_listings_slim(spark: SparkSession, root: str) -> DataFrame:
-    return listings_slim(_cards(spark, root), read_details(spark, root))
+    return run_listings(spark, root, run_folder(spark, "listings_slim"), "slim")[1]
 
 
 def query_listings_sold(spark: SparkSession, root: str) -> DataFrame:
-    return listings_sold(_cards(spark, root), read_details(spark, root))
+    return run_listings(spark, root, run_folder(spark, "listings_sold"), "sold")[1]
 
 
 def query_funnel_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -152,7 +152,7 @@ def approx_distinct_items_per_day(cards: DataFrame, rsd: float = DISTINCT_RSD) -
 
 
 def detail_fetch_health(details: DataFrame) -> DataFrame:
-    d = details.dropDuplicates()
+    d = details.select("url", "fetched_at", "error").dropDuplicates()
     return (d.groupBy(utc_date("fetched_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("fetches"),
                  F.count("error").alias("failures"),

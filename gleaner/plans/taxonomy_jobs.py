@@ -6,9 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleaner.operators import taxonomy as X
 from gleaner.plans import sql_parts as S
+from gleaner.session import run_folder
 from gleaner.sources.tables import read_table
 
 
+def run_taxonomy(spark: SparkSession, root: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Classify all titles and write them, with the count of parsed objects per
+    batch beside them, under ``folder``; returns both. A batch whose count
+    differs from its titles has misplaced or missing answers."""
+    titles = read_table(spark, root, "title_vectors").select("vec_id", "title")
+    responses = read_table(spark, root, "model_responses")
+    X.classify_taxonomy(titles, responses).write.parquet(f"{folder}/titles")
+    X.align_batch_results(titles, responses).write.parquet(f"{folder}/batches")
+    return spark.read.parquet(f"{folder}/titles"), spark.read.parquet(f"{folder}/batches")
+
+
 def query_parse_json_lines(spark: SparkSession, root: str) -> DataFrame:
     return X.parse_json_lines(read_table(spark, root, "model_responses"))
 
@@ -27,8 +39,7 @@ def query_align_batch_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_classify_taxonomy(spark: SparkSession, root: str) -> DataFrame:
-    titles = read_table(spark, root, "title_vectors").select("vec_id", "title")
-    return X.classify_taxonomy(titles, read_table(spark, root, "model_responses"))
+    return run_taxonomy(spark, root, run_folder(spark, "classify_taxonomy"))[0]
 
 
 # --- reference SQL (DuckDB, tables as views) ---------------------------------

@@ -1,0 +1,62 @@
+"""Stored tables with one row per key, into which jobs merge new rows.
+
+Rows lie in buckets by a hash of their key. A merge reads only the buckets that
+its keys fall in, writes their new content to a folder of its own, and then a
+small table that names the current folder of every bucket. Writing that table is
+the commit: a merge that fails earlier has changed nothing, and readers keep
+seeing the files they started with. One merge may run at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gleaner.sources import fs
+
+# Buckets of a new table. Choose it so that one task can rewrite a bucket.
+BUCKETS = 64
+
+
+def _bucket(keys: Sequence[str], buckets: int):
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def _commit(spark: SparkSession, folder: str) -> tuple[int, dict[int, str]]:
+    """Number of the last complete merge (-1 without one), and the folder that
+    holds each bucket."""
+    for name in sorted(fs.list_names(spark, f"{folder}/commits"), reverse=True):
+        path = f"{folder}/commits/{name}"
+        if fs.exists(spark, f"{path}/_SUCCESS"):
+            rows = spark.read.schema("bucket int, data string").parquet(path).collect()
+            return int(name.split("-")[0]), {r["bucket"]: r["data"] for r in rows}
+    return -1, {}
+
+
+def read_keyed(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The current rows of the table; None before its first merge."""
+    paths = [f"{folder}/{data}/bucket={b}" for b, data in _commit(spark, folder)[1].items()]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def merge_keyed(spark: SparkSession, folder: str, new: DataFrame, keys: Sequence[str],
+                combine: Callable[[DataFrame], DataFrame], buckets: int = BUCKETS) -> None:
+    """Merge ``new`` into the table at ``folder``.
+
+    ``combine`` turns stored and new rows together into one row per key; it must
+    give the same whatever their order. ``buckets`` must not change between
+    merges. ``new`` is read twice, so pass a stored table."""
+    last, current = _commit(spark, folder)
+    touched = [r[0] for r in new.select(_bucket(keys, buckets)).distinct().collect()]
+    stored = [f"{folder}/{current[b]}/bucket={b}" for b in touched if b in current]
+    rows = new if not stored else spark.read.parquet(*stored).unionByName(new)
+    name = f"{last + 1:012d}-{uuid.uuid4().hex}"
+    (combine(rows).withColumn("bucket", _bucket(keys, buckets)).repartition("bucket")
+     .write.partitionBy("bucket").parquet(f"{folder}/data/{name}"))
+    current.update(dict.fromkeys(touched, f"data/{name}"))
+    if current:
+        (spark.createDataFrame(list(current.items()), "bucket int, data string").coalesce(1)
+         .write.parquet(f"{folder}/commits/{name}"))

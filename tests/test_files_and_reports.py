@@ -165,16 +165,16 @@ def test_listing_runs_write_exports_and_stage_counts(spark):
     from gleaner.plans.listings import listings_full, run_listings, stage_counts
     root = data_dir("sf0.01")
     folder = tempfile.mkdtemp(prefix="gleaner-run-")
-    path, counts = run_listings(spark, root, folder, "full", stamp="run")
+    path, rows, counts = run_listings(spark, root, folder, "full", stamp="run")
     full = listings_full(read_cards(spark, root, dedup=False), read_details(spark, root))
-    assert read_csv(spark, path).count() == full.count()
+    assert read_csv(spark, path).count() == rows.count() == full.count()
     written = {r.list_id: r.written for r in counts.collect()}
     per_list = {r.list_id: r["count"] for r in full.groupBy("list_id").count().collect()}
     assert {k: v for k, v in written.items() if v} == per_list
-    path, counts = run_listings(spark, root, folder, "sold", stamp="sold-run")
+    path, rows, counts = run_listings(spark, root, folder, "sold", stamp="sold-run")
     lists = {d.split("=", 1)[1] for d in os.listdir(path) if d.startswith("list_id=")}
-    with_rows = {str(r.list_id) for r in counts.where("written > 0").collect()}
-    assert lists == with_rows
+    assert lists == {str(r.list_id) for r in counts.where("after_status_price > 0").collect()}
+    assert read_csv(spark, path).count() == rows.count()
     sold_counts = stage_counts(read_cards(spark, root, dedup=False), read_details(spark, root))
     assert counts.exceptAll(sold_counts).count() == 0
 
