@@ -8,12 +8,13 @@ weighted Jaccard similarity, and only about as many darts as coordinates
 are thrown per document, however long it is.
 
 Signatures are cut into bands; documents that agree on a band are candidates. Within a
-band's bucket, each document is compared with two hubs instead of with all others: the one
-that meets most documents over all buckets, as an original does among its edited copies,
-and the one with the smallest id. Those like neither hub go into finer buckets, of documents
-that agree on one more band, until no bucket has two left that aren't connected. A comparison is exact, on the sets of shingles. Exact
-copies are merged before, so a text that occurs a million times costs one signature
-row, and the similar pairs are joined into classes in passes over tables.
+band's bucket, each document is first compared with two hubs: the one that meets most
+documents over all buckets, as an original does among its edited copies, and the one with
+the smallest id. Where that leaves a bucket in several classes, the similar pairs among its
+other documents are found by their rarest shingles, those like a hub included. A comparison
+is exact, on the sets of shingles. Exact copies are merged before, so a text that occurs a
+million times costs one signature row, and the similar pairs are joined into classes in
+passes over tables.
 
 Words are runs of letters and digits in lower case. Results for odd rows: texts without
 words (NULL, empty) are copies of each other; a text of one to four words has one
@@ -181,46 +182,66 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
             .where(alike("_a", "_b")).select("a", "b"))
 
 
-def shared_buckets(rows: DataFrame) -> DataFrame:
-    """The rows (``id``, ``bucket``, ``band``) whose bucket has other ids too, with the
-    number ``n`` of ids in it."""
-    counts = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    return stage(rows.join(counts, "bucket"), "buckets")
+def possible_pairs(docs: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (``a``, ``b``) of documents (``id``, ``class``, ``shingles``) of different
+    classes that can reach the Jaccard ``similarity``, and few others.
+
+    Each set is put in order, rarest shingle first. Two similar sets share one so early in
+    both that enough shingles follow it; so only the first ones of each set are joined, and
+    what all documents have in common stays out."""
+    @F.arrow_udf("array<int>")
+    def members(sets: pa.Array) -> pa.Array:
+        found = [np.frombuffer(s.as_py(), np.int32) for s in sets]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+
+    all_ = docs.select("id", "class", (F.length("shingles") / 4).cast("int").alias("size"),
+                       F.explode(members("shingles")).alias("shingle"))
+    # A shingle of one document only takes up a place at the front.
+    counts = all_.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = (all_.join(counts, "shingle").groupBy("id", "class", "size")
+               .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("known")))
+    early = stage(ordered.select("id", "class", "size", F.posexplode("known").alias("at", "s"),
+                                 (F.col("size") - F.size("known")).alias("before"))
+                  .select("id", "class", "size", F.col("s.shingle").alias("shingle"),
+                          (F.col("size") - F.col("before") - F.col("at")).alias("left"))
+                  .where(F.col("left") >= similarity * F.col("size") - 1e-6), "rare-shingles")
+    several = early.groupBy("shingle").agg(F.min("class").alias("l"), F.max("class").alias("h")).where("l < h")
+    early = early.join(several.select("shingle"), "shingle", "left_semi")
+    # Of the documents that share a shingle, the larger set is x.
+    share = similarity / (1 + similarity)
+    x, y = early.alias("x"), early.where(F.col("left") >= 2 * share * F.col("size") - 1e-6).alias("y")
+    enough = F.least("x.left", "y.left") >= share * (F.col("x.size") + F.col("y.size")) - 1e-6
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") != F.col("y.class"))
+                   & (F.col("x.size") >= F.col("y.size")) & enough)
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
 
 
 def similar_classes(signatures: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``component``, the smallest id it is connected to, of all documents
     with a similar one."""
-    rows = shared_buckets(signatures.select("id", F.posexplode("bands").alias("band", "bucket")))
-    inside = stage(signatures.join(rows.select("id").distinct(), "id", "left_semi"), "candidates")
-    links = inside.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    classes = links.toDF("node", "component")
-    while not rows.isEmpty():
-        # The centre of a bucket is the document that meets most others over all buckets.
-        meets = rows.groupBy("id").agg((F.sum("n") * (1 << 20) + F.pmod(F.xxhash64("id"), F.lit(1 << 20))).alias("m"))
-        rows = rows.join(meets, "id")
-        hubs = rows.groupBy("bucket").agg(F.max_by("id", "m").alias("centre"), F.min("id").alias("first"))
-        compared = stage(rows.join(hubs, "bucket"), "compared")
-        pairs = (compared.select(F.col("id"), F.explode(F.array_distinct(F.array("centre", "first"))).alias("hub"))
-                 .where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
-        found = stage(similar_pairs(pairs, inside, similarity), "links")
-        links = links.unionByName(found)
-        linked = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        rest = compared.where("id != centre and id != first")
-        for hub in ("centre", "first"):
-            rest = rest.join(linked.select(F.col("a").alias("id"), F.col("b").alias(hub)), ["id", hub], "left_anti")
-        if not found.isEmpty():
-            classes = connected_components(links)
-        # Those like neither meet again where they agree on one more band, unless all are connected by now.
-        known = stage(rest.join(classes, rest["id"] == classes["node"], "left")
-                      .select("id", "bucket", "band", F.coalesce("component", "id").alias("class")), "rest")
-        open_ = known.groupBy("bucket").agg(F.min("class").alias("l"), F.max("class").alias("h")).where("l < h")
-        finer = (known.join(open_, "bucket", "left_semi").join(inside.select("id", "bands"), "id")
-                 .select("id", "bucket", "band", F.posexplode(F.slice("bands", F.col("band") + 2, F.size("bands")))
-                         .alias("later", "key")))
-        rows = shared_buckets(finer.select("id", (F.col("band") + F.col("later") + 1).alias("band"),
-                                           F.xxhash64("bucket", "key").alias("bucket")))
-    return classes
+    rows = signatures.select("id", F.explode("bands").alias("bucket"))
+    counts = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    rows = stage(rows.join(counts, "bucket"), "buckets")
+    inside = stage(signatures.join(rows.select("id").distinct(), "id", "left_semi").select("id", "shingles"), "candidates")
+    # The centre of a bucket is the document that meets most others over all buckets.
+    meets = rows.groupBy("id").agg((F.sum("n") * (1 << 20) + F.pmod(F.xxhash64("id"), F.lit(1 << 20))).alias("m"))
+    rows = rows.join(meets, "id")
+    hubs = rows.groupBy("bucket").agg(F.max_by("id", "m").alias("centre"), F.min("id").alias("first"))
+    compared = stage(rows.join(hubs, "bucket"), "compared")
+    pairs = (compared.select(F.col("id"), F.explode(F.array_distinct(F.array("centre", "first"))).alias("hub"))
+             .where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
+    links = stage(similar_pairs(pairs, inside, similarity), "links")
+    classes = connected_components(links)
+    # The others of a bucket, like a hub or not, can still be like each other, unless all are connected by now.
+    rest = (compared.where("id != centre and id != first").join(classes, F.col("id") == F.col("node"), "left")
+            .select("id", "bucket", F.coalesce("component", "id").alias("class")))
+    open_ = rest.groupBy("bucket").agg(F.min("class").alias("l"), F.max("class").alias("h")).where("l < h")
+    left = stage(rest.join(open_, "bucket", "left_semi").select("id", "class").distinct().join(inside, "id"), "rest")
+    if left.isEmpty():
+        return classes
+    found = stage(similar_pairs(possible_pairs(left, similarity), inside, similarity), "links")
+    return classes if found.isEmpty() else connected_components(links.unionByName(found))
 
 
 def group_near_duplicates(docs: DataFrame, id_: str = "doc_id", text: str = "text", output: str = "class_id",

@@ -113,6 +113,32 @@ def test_near_duplicates_equal_all_pairs(table):
     assert {r.doc_id: r.class_id for r in found} == classes(pairs, range(len(texts)))
 
 
+def check_classes(table, texts: list[str]) -> None:
+    """The classes are those of all pairs, and there are some."""
+    random.Random(3).shuffle(texts)
+    sets = [shingle_set(t) for t in texts]
+    pairs = [(a, b) for a in range(len(sets)) for b in range(a)
+             if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    found = group_near_duplicates(table(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert pairs and {r.doc_id: r.class_id for r in found} == classes(pairs, range(len(texts)))
+
+
+def changed(words: list[str], places: list[int], by: str) -> list[str]:
+    """The words with those at ``places`` replaced by words of their own."""
+    return [f"{by}x{i}" if i in places else w for i, w in enumerate(words)]
+
+
+def test_edits_of_edits_in_a_large_group(table):
+    """Each edit is like the original, and an edit of it is like the first edit only."""
+    draw, original = random.Random(5), [f"w{i}" for i in range(200)]
+    texts = [original]
+    for k in range(80):
+        places = draw.sample(range(6, 194, 6), 5)
+        first = changed(original, places[:4], f"a{k}")
+        texts += [first, changed(first, places[1:], f"b{k}")]
+    check_classes(table, [" ".join(t) for t in texts])
+
+
 def test_near_duplicates_of_odd_rows(table):
     docs = table([(5, None, 1), (4, " ", 1), (7, "A b", 1), (8, "a, B!", 1), (None, "a b", 1), (9, "c", 1), (9, "c", 1)],
                  "doc_id long, text string, class_id int")
