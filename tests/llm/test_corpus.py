@@ -139,6 +139,17 @@ def test_edits_of_edits_in_a_large_group(table):
     check_classes(table, [" ".join(t) for t in texts])
 
 
+def test_pairs_among_pages_that_share_much_text(table):
+    """Pages of one template aren't alike, but each has one partner that is."""
+    draw, template = random.Random(8), [f"w{i}" for i in range(600)]
+    texts = []
+    for k in range(150):
+        places = draw.sample(range(6, 594, 6), 15)
+        kept = changed(template, places[:3], f"a{k}")
+        texts += [changed(kept, places[3:9], f"b{k}"), changed(kept, places[9:], f"c{k}")]
+    check_classes(table, [" ".join(t) for t in texts])
+
+
 def test_near_duplicates_of_odd_rows(table):
     docs = table([(5, None, 1), (4, " ", 1), (7, "A b", 1), (8, "a, B!", 1), (None, "a b", 1), (9, "c", 1), (9, "c", 1)],
                  "doc_id long, text string, class_id int")
