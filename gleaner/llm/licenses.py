@@ -4,8 +4,7 @@ The automaton holds every run of words of all templates. Reading a document, it
 gives at each word the length of the longest template run that ends there (the
 matching statistics). Names of licences are recognised as they end; long runs of
 one template are chained, in order and over small gaps, into the span of a notice
-that may have been edited. Words outside the templates reset the automaton, so
-ordinary text costs one lookup per word. Documents are handled where they are read.
+that may have been edited. Words outside the templates reset the automaton. Documents are handled where they are read.
 
 Results for odd rows: a NULL or empty text has no words and no notices; an input
 column named like the output column is replaced.
@@ -16,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,7 @@ PHRASES = (
     ("mit", "mit license"),
 )
 
-# Opening or characteristic sentences of well-known licence notices.
+# Short notices that stand for a licence, then whole licence texts.
 TEMPLATES = (
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
             "and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
@@ -45,6 +45,9 @@ TEMPLATES = (
             "fee is hereby granted"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    *((label, (files("gleaner.llm") / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")) for label, name in (
+        ("mit", "mit"), ("apache", "apache"), ("gpl", "gpl-2"), ("gpl", "gpl-3"), ("lgpl", "lgpl-2.1"), ("lgpl", "lgpl-3"),
+        ("bsd", "bsd"), ("isc", "isc"), ("mpl", "mpl"), ("cc0", "cc0"), ("unlicense", "unlicense"))),
 )
 
 # Lower-cases A-Z and turns all other ASCII characters than letters and digits into spaces.
@@ -137,8 +140,8 @@ class LicenseScanner:
     """Finds phrases and edited notices in word lists."""
 
     def __init__(self, phrases=PHRASES, templates=TEMPLATES, min_run: int = 5, max_gap: int = 12,
-                 min_share: float = 0.5):
-        self.min_run, self.max_gap, self.min_share = min_run, max_gap, min_share
+                 min_share: float = 0.5, min_words: int = 20):
+        self.min_run, self.max_gap, self.min_share, self.min_words = min_run, max_gap, min_share, min_words
         self.labels = [label for label, _ in (*phrases, *templates)]
         self.sequences = [license_words(text.encode()) for _, text in (*phrases, *templates)]
         self.automaton = SuffixAutomaton(self.sequences)
@@ -187,14 +190,35 @@ class LicenseScanner:
                     if chain:
                         done.append((number, chain))
                     open_chains[number] = [i + 1 - length, i + 1, place, length]
-        return [{"label": self.labels[n], "start": c[0], "end": c[1],
-                 "share": min(1.0, c[3] / len(self.sequences[n])), "phrase": False}
-                for n, c in [*done, *open_chains.items()] if c[3] >= self.min_share * len(self.sequences[n])]
+        sizes = [len(words) for words in self.sequences]
+        return self._clearest([(c[3], min(1.0, c[3] / sizes[n]), self.labels[n], c[0], c[1])
+                               for n, c in [*done, *open_chains.items()]
+                               if c[3] >= min(self.min_words, self.min_share * sizes[n])])
+
+    @staticmethod
+    def _clearest(chains: list[tuple[int, float, str, int, int]]) -> list[dict]:
+        """Of chains that overlap, those that cover most words, one per label.
+
+        Licences share clauses: one that covers as many words as another is kept beside it."""
+        groups, end = [], -1
+        for chain in sorted(chains, key=lambda c: c[3]):
+            if chain[3] >= end:
+                groups.append([])
+            groups[-1].append(chain)
+            end = max(end, chain[4])
+        notices = []
+        for group in groups:
+            kept = []
+            for c in sorted(group, reverse=True):
+                if not any(c[3] < k[4] and k[3] < c[4] and (k[0] > c[0] or k[2] == c[2]) for k in kept):
+                    kept.append(c)
+            notices += [{"label": c[2], "start": c[3], "end": c[4], "share": c[1], "phrase": False} for c in kept]
+        return notices
 
 
 @lru_cache(maxsize=4)
-def _scanner(phrases, templates, min_run, max_gap, min_share) -> LicenseScanner:
-    return LicenseScanner(phrases, templates, min_run, max_gap, min_share)
+def _scanner(phrases, templates, min_run, max_gap, min_share, min_words) -> LicenseScanner:
+    return LicenseScanner(phrases, templates, min_run, max_gap, min_share, min_words)
 
 
 NOTICES = "struct<n_words:bigint,notices:array<struct<label:string,start:int,end:int,share:double,phrase:boolean>>>"
@@ -203,17 +227,18 @@ _ARROW_NOTICES = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int32(
 
 
 def find_licenses(docs: DataFrame, text: str = "text", output: str = "licenses", phrases=PHRASES,
-                  templates=TEMPLATES, min_run: int = 5, max_gap: int = 12, min_share: float = 0.5) -> DataFrame:
+                  templates=TEMPLATES, min_run: int = 5, max_gap: int = 12, min_share: float = 0.5,
+                  min_words: int = 20) -> DataFrame:
     """Adds the struct column ``output``: the number of words, and the notices
     with label, first word, end word, covered share of the template and whether
     they are a phrase.
 
     Runs of at least ``min_run`` words count towards a notice; up to ``max_gap``
     other words may stand between two; together they must cover ``min_share`` of
-    the template."""
+    the template or ``min_words`` words of it."""
     @F.arrow_udf(NOTICES)
     def scan(texts: pa.Array) -> pa.Array:
-        scanner = _scanner(phrases, templates, min_run, max_gap, min_share)
+        scanner = _scanner(phrases, templates, min_run, max_gap, min_share, min_words)
         counts, notices = [], []
         for value in texts.cast(pa.large_binary()):
             words = license_words(value.as_py() or b"")
