@@ -160,27 +160,32 @@ def repeated_stretches(word_ids: np.ndarray, passes: int = 3) -> list[tuple[int,
 
 
 def find_runs(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds ``runs``, an array of (start, length, period) in words by start, then period, and ``collapsed``: the
+    """Replaces ``text`` by ``runs``, an array of (start, length, period) in words by start, then period, and ``collapsed``: the
     words that no run contains after its first period, joined by one space."""
+    kept = [c for c in docs.columns if c.lower() not in ("runs", "collapsed", text.lower())]
+    schema = docs.select(*kept).withColumns({
+        "runs": F.lit(None).cast("array<struct<start:long,length:long,period:long>>"),
+        "collapsed": F.lit(None).cast("string")}).schema
     run = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 
-    @F.arrow_udf("struct<runs:array<struct<start:long,length:long,period:long>>,collapsed:string>")
-    def find(texts: pa.Array) -> pa.Array:
-        found, collapsed = [], []
-        for whole in texts.cast(pa.binary()):
-            # Bytes are split at the ASCII white space alone.
-            words = (whole.as_py() or b"").split()
-            numbers: dict[bytes, int] = {}
-            runs = runs_of(np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64))
-            if runs:
-                kept = np.ones(len(words), bool)
-                for start, length, period in runs:
-                    kept[start + period:start + length] = False
-                words = [words[i] for i in np.flatnonzero(kept).tolist()]
-            found.append([dict(zip(("start", "length", "period"), r)) for r in runs])
-            collapsed.append(b" ".join(words))
-        return pa.StructArray.from_arrays([pa.array(found, pa.list_(run)), pa.array(collapsed, pa.string())],
-                                          ["runs", "collapsed"])
-
-    rest = [c for c in docs.columns if c.lower() not in ("runs", "collapsed", "_found")]
-    return docs.select(*rest, find(F.col(text)).alias("_found")).select(*rest, "_found.*")
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.num_columns - 1).cast(pa.binary())
+            found, collapsed = zip(*(collapse(whole.as_py() or b"") for whole in texts)) if len(texts) else ((), ())
+            rows = [[dict(zip(("start", "length", "period"), r)) for r in runs] for runs in found]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(rows, pa.list_(run)), pa.array(collapsed, pa.string())], schema.names)
+
+    return docs.select(*kept, F.col(text).alias("_text")).mapInArrow(find, schema)
+
+
+def collapse(text: bytes) -> tuple[list[tuple[int, int, int]], bytes]:
+    """The runs of a text in UTF-8, and the words outside their repeats. Bytes are split at ASCII white space alone."""
+    words, numbers = text.split(), {}
+    runs = runs_of(np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64))
+    if runs:
+        kept = np.ones(len(words), bool)
+        for start, length, period in runs:
+            kept[start + period:start + length] = False
+        words = [words[i] for i in np.flatnonzero(kept).tolist()]
+    return runs, b" ".join(words)

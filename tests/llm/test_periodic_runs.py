@@ -47,11 +47,11 @@ def test_runs_of_random_words():
 def test_odd_texts(table):
     texts = [None, "", " \n ", "a", "x " * 23, "x " * 24, "  " * 30, "é\x1c \x0b" * 25 + "end",
              "one two three\n" * 20_000, *(" ".join(words) for words in draws(4, 60))]
-    docs = table([(i, t, 1, 2) for i, t in enumerate(texts)], "i int, text string, Runs int, other int")
+    docs = table([(i, t, t, 1) for i, t in enumerate(texts)], "i int, text string, other string, Runs int")
     found = find_runs(docs)
-    assert found.columns == ["i", "text", "other", "runs", "collapsed"]
+    assert found.columns == ["i", "other", "runs", "collapsed"]
     for row in found.collect():
-        words = WORD.findall(row.text or "")
+        words = WORD.findall(row.other or "")
         runs = all_runs(words) if len(words) < 1000 else [(0, 60_000, 3)]
         dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
         assert list(map(tuple, row.runs)) == runs
