@@ -14,13 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
 from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleaner.llm.caching import Cached
 from gleaner.sources.tables import read_table
 
 # Names that stand for a licence wherever they occur.
@@ -216,7 +216,7 @@ class LicenseScanner:
         return notices
 
 
-@lru_cache(maxsize=4)
+@Cached
 def _scanner(phrases, templates, min_run, max_gap, min_share, min_words) -> LicenseScanner:
     return LicenseScanner(phrases, templates, min_run, max_gap, min_share, min_words)
 

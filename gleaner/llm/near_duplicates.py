@@ -16,15 +16,15 @@ is exact, on the sets of shingles. Exact copies are merged before, so a text tha
 million times costs one signature row, and the similar pairs are joined into classes in
 passes over tables.
 
-Words are runs of letters and digits in lower case. Results for odd rows: texts without
-words (NULL, empty) are copies of each other; a text of one to four words has one
-shingle; a document without id has a NULL class; an input column named like the output
-column is replaced.
+Words are runs of letters and digits in lower case. Every row is a document of its own, also
+where ids repeat: rows that share an id and a text are copies, rows that share an id alone have nothing in
+common. Results for odd rows: texts without words (NULL, empty) are copies of each other; a text of one to four
+words has one shingle; a document without id has a NULL class; an input column named like the output
+column is replaced; an empty table gives an empty table.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleaner.llm.caching import Cached
 from gleaner.llm.components import connected_components
 from gleaner.session import stage
 from gleaner.sources.tables import read_table
@@ -63,7 +64,7 @@ def combined(parts: list[np.ndarray]) -> np.ndarray:
     return mixed(total)
 
 
-@lru_cache(maxsize=4)
+@Cached
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2 ** 64."""
     inverse = np.uint64(pow(int(_ODD), -1, 1 << 64))
@@ -146,7 +147,7 @@ SIGNATURE = "struct<copy:binary,bands:array<bigint>,shingles:binary>"
 
 
 def signed(docs: DataFrame, id_: str, text: str, bands: int, rows: int, n_words: int, by_count: bool) -> DataFrame:
-    """Per document: ``id``, ``copy`` (equal for equal word lists), ``bands``, and
+    """Per document: ``own`` (its id), ``copy`` (equal for equal word lists), ``bands``, and
     ``shingles``, sorted 32-bit hashes."""
     @F.arrow_udf(SIGNATURE)
     def sign(texts: pa.Array) -> pa.Array:
@@ -162,7 +163,7 @@ def signed(docs: DataFrame, id_: str, text: str, bands: int, rows: int, n_words:
             [pa.array(copies, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(sets, pa.binary())],
             ["copy", "bands", "shingles"])
 
-    return docs.select(F.col(id_).cast("long").alias("id"), sign(F.col(text)).alias("s")).select("id", "s.*")
+    return docs.select(F.col(id_).alias("own"), sign(F.col(text)).alias("s")).select("own", "s.*")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -247,18 +248,20 @@ def similar_classes(signatures: DataFrame, similarity: float) -> DataFrame:
 def group_near_duplicates(docs: DataFrame, id_: str = "doc_id", text: str = "text", output: str = "class_id",
                           similarity: float = SIMILARITY, bands: int = BANDS, band_rows: int = BAND_ROWS,
                           shingle_words: int = SHINGLE_WORDS, by_count: bool = False) -> DataFrame:
-    """One row per document: its id and ``output``, the smallest id of its class.
+    """One row per document: its id, of any type that can be sorted, and ``output``, the smallest id of its class.
 
     Documents are in one class if a chain of similar ones connects them. With
     ``by_count``, candidates are sought by how often each shingle occurs, else by whether it does."""
-    signatures = stage(signed(docs, id_, text, bands, band_rows, shingle_words, by_count), "signatures")
-    copies = signatures.groupBy("copy").agg(F.min("id").alias("first"))
+    signed_rows = signed(docs, id_, text, bands, band_rows, shingle_words, by_count)
+    signatures = stage(signed_rows.withColumn("id", F.monotonically_increasing_id()), "signatures")
+    copies = signatures.groupBy("copy").agg(F.min("id").alias("first"), F.min("own").alias("own"))
     single = signatures.join(copies.select(F.col("first").alias("id")), "id", "left_semi")
     classes = similar_classes(single, similarity)
-    firsts = (copies.join(classes, copies["first"] == classes["node"], "left")
-              .select("copy", F.coalesce("component", "first").alias("class")))
-    return (signatures.select("id", "copy").join(firsts, "copy")
-            .select(F.col("id").alias(id_), F.when(F.col("id").isNotNull(), F.col("class")).alias(output)))
+    texts = (copies.join(classes, copies["first"] == classes["node"], "left")
+             .select("copy", "own", F.coalesce("component", "first").alias("class")))
+    names = texts.groupBy("class").agg(F.min("own").alias("name"))
+    return (signatures.select("own", "copy").join(texts.join(names, "class").select("copy", "name"), "copy")
+            .select(F.col("own").alias(id_), F.when(F.col("own").isNotNull(), F.col("name")).alias(output)))
 
 
 def query_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

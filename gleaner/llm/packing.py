@@ -88,12 +88,11 @@ def pack(docs: DataFrame, text: str = "text", sequence_tokens: int = SEQUENCE_TO
     shared = docs.sparkSession.sparkContext.broadcast(offsets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = encoder(vocabulary)[1]
         for batch in batches:
             for group in in_groups(batch, "_ids"):
-                pieces = [windows(np.frombuffer(ids.as_py(), kind), shared.value[part.as_py()] + place.as_py(),
-                                  sequence_tokens)
-                          for ids, part, place in zip(*map(group.column, ("_ids", "_part", "_place")), strict=True)]
+                pieces = [windows(np.frombuffer(ids.as_py(), f"u{len(ids.as_py()) // n.as_py()}"),
+                                  shared.value[part.as_py()] + place.as_py(), sequence_tokens)
+                          for ids, n, part, place in zip(*map(group.column, ("_ids", "_n", "_part", "_place")), strict=True)]
                 owners = group.select([*rest, "_n"]).take(np.repeat(np.arange(len(pieces)), [len(p) for p in pieces]))
                 made = pa.RecordBatch.from_pylist([p for own in pieces for p in own], pa.schema(PIECES))
                 yield pa.RecordBatch.from_arrays([*owners.columns, *made.columns], [*rest, "doc_tokens", *made.schema.names])

@@ -14,7 +14,6 @@ their own; an input column named like the output column is replaced.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.llm import spans as sp
+from gleaner.llm.caching import Cached
 from gleaner.sources.tables import read_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -42,7 +42,7 @@ _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 _ACCOUNT = re.compile(r"[A-Z]{0,3}[0-9](?:[ -]?[0-9]){5,}")
 
 
-@lru_cache(maxsize=1)
+@Cached
 def _anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for text, action in [("@", "email"), ("+", "phone"), ("://", "login"), *((d, "digits") for d in "0123456789")]:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 
+from gleaner.llm.caching import Cached
+
 # How the vocabulary's texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -26,13 +27,13 @@ def _bytes_of_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-@lru_cache(maxsize=1)
+@Cached
 def _plain(vocabulary: str):
     from tokenizers import Tokenizer
     return Tokenizer.from_file(vocabulary)
 
 
-@lru_cache(maxsize=2)
+@Cached
 def encoder(vocabulary: str) -> tuple[Callable[[str], list[int]], type]:
     """A function from text to ids, and the narrowest integer type that holds them.
 

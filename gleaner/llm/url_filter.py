@@ -6,14 +6,14 @@ two equally long ones, block wins. The trie goes to all tasks, and its size is
 checked against a bound first.
 
 Results for odd rows: a NULL URL, or one without ``://``, has an empty host and
-path and fits no rule; input columns named like the output columns are replaced.
+path and fits no rule; repeated rows each get a verdict; input columns named like the output columns are
+replaced; an empty table gives an empty table.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Iterable
-from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,25 +32,21 @@ PAGE_RULES: tuple[Rule, ...] = (
 )
 
 
-@dataclass
-class Node:
-    """``labels``: next host labels; ``segments``: next path segments; ``ends``:
-    (start of the next segment, rule, verdict) of the rules that end here."""
-    labels: dict[str, Node] = field(default_factory=dict)
-    segments: dict[str, Node] = field(default_factory=dict)
-    ends: list[tuple[str, str, str]] = field(default_factory=list)
+# (next host labels, next path segments, rules that end here: start of the next segment, rule, verdict).
+# Plain tuples, so that workers can read the trie without this package.
+Node = tuple[dict[str, "Node"], dict[str, "Node"], list[tuple[str, str, str]]]
 
 
 def build_trie(rules: Iterable[Rule]) -> Node:
-    root = Node()
+    root: Node = ({}, {}, [])
     for verdict, host, path in rules:
         node = root
         for label in reversed(host.split(".")):
-            node = node.labels.setdefault(label, Node())
+            node = node[0].setdefault(label, ({}, {}, []))
         *whole, start = path.split("/")
         for segment in whole:
-            node = node.segments.setdefault(segment, Node())
-        node.ends.append((start, host + path, verdict))
+            node = node[1].setdefault(segment, ({}, {}, []))
+        node[2].append((start, host + path, verdict))
     return root
 
 
@@ -58,12 +54,12 @@ def judge(root: Node, host: str, path: str) -> tuple[str, str] | None:
     """The longest fitting rule and its verdict."""
     fitting, node, segments = [], root, path.split("/")
     for label in reversed(host.split(".")):
-        if (node := node.labels.get(label)) is None:
+        if (node := node[0].get(label)) is None:
             break
         inner = node
         for segment in segments:
-            fitting += [end[1:] for end in inner.ends if segment.startswith(end[0])]
-            if (inner := inner.segments.get(segment)) is None:
+            fitting += [end[1:] for end in inner[2] if segment.startswith(end[0])]
+            if (inner := inner[1].get(segment)) is None:
                 break
     return max(fitting, key=lambda r: (len(r[0]), r[1] == "block"), default=None)
 

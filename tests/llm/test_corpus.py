@@ -158,6 +158,18 @@ def test_near_duplicates_of_odd_rows(table):
     assert group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_stay_apart(spark, table):
+    draw = random.Random(4)
+    a, b, c = (" ".join(draw.choices("abcdefghijklmnop", k=60)) for _ in range(3))
+    rows = [(2, b), (6, a), (6, b), (None, c), (None, c), (None, a + " end"), (7, None), (7, "")]
+    docs = table([(i, t, 1) for i, t in rows], "doc_id long, text string, _extra int")
+    groups = group_near_duplicates(docs.select("doc_id", "text")).collect()
+    assert sorted((r.doc_id or 0, r.class_id or 0) for r in groups) == [(0, 0)] * 3 + [(2, 2), (6, 2), (6, 6), (7, 7), (7, 7)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.text or "" for r in kept.collect()) == sorted(["", b, c, a])
+
+
 def test_components_of_chains_and_stars(table):
     draw = random.Random(2)
     pairs = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 201), (201, 200), (300, 300)]
