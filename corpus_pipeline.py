@@ -5,8 +5,8 @@ personal data is masked, the sources are mixed to target weights, and the result
 into sequences of equal length. Each stage reads what the one before has written, so a
 lost executor costs at most the tasks of one stage.
 
-Results for odd rows: documents without id belong to no group of near-duplicates and stay;
-rows that repeat an id are one document; an empty table gives no sequences.
+Results for odd rows: rows that share an id are one document only if they share the text as
+well; rows without id are told apart by their text; an empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicates, the document with the smallest id."""
-    groups = group_near_duplicates(docs.select("doc_id", "text"))
-    first = groups.where("doc_id = class_id").select("doc_id").distinct()
-    return (docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where("doc_id IS NULL")))
+    keyed = docs.withColumn("_key", F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("text")))
+    groups = group_near_duplicates(keyed.select("_key", "text"), "_key")
+    first = groups.where("_key = class_id").select("_key").distinct()
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

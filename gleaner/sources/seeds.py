@@ -20,13 +20,13 @@ def seed_lines_from_files(spark: SparkSession, paths: list[str] | str) -> DataFr
 def read_seed_urls(lines: DataFrame) -> DataFrame:
     """Kept seed lines: trimmed of white space (tab, CR, U+3000 included),
     neither empty nor starting with '#'; order and repeats kept. The result
-    fails when evaluated if a file yields no URL."""
+    fails when evaluated if a file yields no URL, whatever columns are read."""
     t = lines.dropDuplicates(["file_id", "line_no"]).withColumn("url", strip_or_empty("line"))
     ok = (t.url != "") & ~t.url.startswith("#")
     kept = t.where(ok).select("file_id", "line_no", "url")
-    empty = (t.groupBy("file_id").agg(F.count_if(ok).alias("n")).where(F.col("n") == 0)
-             .select("file_id", F.lit(None).cast("int").alias("line_no"),
-                     F.raise_error(F.concat(F.lit("seed file without URL: "),
-                                            F.col("file_id").cast("string")))
-                     .cast("string").alias("url")))
-    return kept.unionByName(empty)
+    # The error stands in a filter that keeps no row: a column could be pruned.
+    failure = F.raise_error(F.concat(F.lit("seed file without URL: "), F.col("file_id").cast("string")))
+    none = (t.groupBy("file_id").agg(F.count_if(ok).alias("n"))
+            .where(F.when(F.col("n") == 0, failure).isNotNull())
+            .select("file_id", F.lit(None).cast("int").alias("line_no"), F.lit("").alias("url")))
+    return kept.unionByName(none)

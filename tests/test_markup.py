@@ -40,4 +40,4 @@ def test_cards_on_both_sides_of_a_marked_section():
                                  "<title>", "</title>", "<script>", "<![", "]]>", "<p>", "é"]), max_size=25))
 def test_every_text_is_read_to_its_end(parts):
     read_page("".join(parts))
-    assert read_page("".join(parts) + "'\"></title></script>--><b>end</b>")["text"].endswith("end")
+    assert read_page("".join(parts) + "x'\"></title></script>--><b>end</b>")["text"].endswith("end")
