@@ -1,43 +1,29 @@
-"""A URL-keyed listing table that cards are merged into.
-
-The folder holds two tables. ``cards`` is append-only and keeps every card once,
-by (list_id, pos), so that a card counts once however often it is merged.
-``listings`` has one row per URL. A merge first appends the cards not stored yet
-and then works out the listings of all URLs it was given anew from the stored
-cards. A merge that fails in between is therefore completed by running it again,
-and merging the same cards again, in another order or split over several runs,
-gives the same table.
+"""Tables about items that keep up with the cards merged into them.
+
+``cards`` holds every card once, by (list_id, pos); merges only append to it. ``listings`` (one row per item URL)
+and ``history`` (the periods of equal price and status of each item) are worked out from it. All are
+plain Parquet tables with a partition per bucket of URLs. A merge appends the cards that aren't stored
+yet and then overwrites the derived partitions in which their URLs lie. So late cards take their place,
+merging the same cards again, in another order or split over several runs gives the same tables, and a
+merge that failed is completed by running it again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gleaner.functions.listing import BADGES_SOLD, normalize_status
+from gleaner.functions.text import empty_if_null
 from gleaner.operators.cards import has_url
-from gleaner.session import stage
 from gleaner.sources import fs
-from gleaner.sources.keyed_table import merge_keyed, read_keyed
 
 STORE_COLUMNS = ("url", "list_id", "pos", "captured_at", "title", "price", "badge")
-LISTING_COLUMNS = ("url", "first_seen", "last_seen", "sightings", "title", "price", "badge")
-
-
-def _folders(table_dir: str) -> tuple[str, str]:
-    base = table_dir.rstrip("/")
-    return f"{base}/cards", f"{base}/listings"
-
-
-def _append_new(spark: SparkSession, cards: DataFrame, store: str) -> None:
-    new = cards.dropDuplicates(["list_id", "pos"])
-    if fs.exists(spark, store):
-        # Look up only the incoming keys in the store: for an incremental merge
-        # the store is scanned against a small (broadcastable) key set rather
-        # than shuffled, and only the keys found are removed.
-        keys = ["list_id", "pos"]
-        seen = spark.read.parquet(store).select(*keys).join(new.select(*keys), keys, "left_semi")
-        new = new.join(seen, keys, "left_anti")
-    new.write.mode("append").parquet(store)
+#: Partitions of a new table, which must not change afterwards. Choose more for larger tables: a merge rewrites
+#: whole partitions.
+BUCKETS = 64
+#: Sightings of an item within so many seconds are put in order by one task.
+CHUNK_SECONDS = 3600
 
 
 def summarize_listings(cards: DataFrame) -> DataFrame:
@@ -54,26 +40,71 @@ def summarize_listings(cards: DataFrame) -> DataFrame:
                     "_l.title", "_l.price", "_l.badge"))
 
 
-def _most_seen(rows: DataFrame) -> DataFrame:
-    """Per URL the listing that counts the most cards. Stored cards only grow in
-    number, so that is the newest one."""
-    newest = F.max(F.struct("sightings", *[c for c in LISTING_COLUMNS if c not in ("url", "sightings")]))
-    return rows.groupBy("url").agg(newest.alias("_n")).select("url", "_n.*").select(*LISTING_COLUMNS)
-
-
-def merge_cards(spark: SparkSession, cards: DataFrame, table_dir: str) -> None:
-    """Merge cards into the table at ``table_dir`` (created on first use). Cards
+def listing_history(cards: DataFrame) -> DataFrame:
+    """The periods in which each URL kept its price and status, from distinct cards.
+
+    Of several cards at one instant, that with the largest (list_id, pos) counts. Changes are counted within
+    chunks of time first, and a small table of chunks adds how many came before, so an item that is
+    seen all the time doesn't land in one task. The number of changes so far then names the period."""
+    status = normalize_status("badge", BADGES_SOLD)
+    seen = (cards.groupBy("url", "captured_at")
+            .agg(F.max(F.struct("list_id", "pos", empty_if_null("price").alias("price"), status.alias("status"))).alias("s"))
+            .select("url", "captured_at", F.struct("s.price", "s.status").alias("state"),
+                    F.floor(F.unix_seconds(F.col("captured_at").cast("timestamp")) / CHUNK_SECONDS).alias("chunk")))
+    inside = Window.partitionBy("url", "chunk").orderBy("captured_at")
+    changed = F.coalesce(F.col("state") != F.lag("state").over(inside), F.lit(False)).cast("long")
+    seen = seen.withColumn("changed", changed)
+    chunks = seen.groupBy("url", "chunk").agg(
+        F.min_by("state", "captured_at").alias("first"), F.max_by("state", "captured_at").alias("last"),
+        F.sum("changed").alias("inner"))
+    in_order = Window.partitionBy("url").orderBy("chunk")
+    chunks = chunks.withColumn("new", F.coalesce(F.col("first") != F.lag("last").over(in_order), F.lit(True)).cast("long"))
+    before = F.sum(F.col("new") + F.col("inner")).over(in_order) - F.col("inner")
+    numbered = (seen.join(chunks.select("url", "chunk", before.alias("before")), ["url", "chunk"])
+                .withColumn("period", F.col("before") + F.sum("changed").over(inside)))
+    periods = numbered.groupBy("url", "period").agg(
+        F.min("captured_at").alias("valid_from"), F.first("state").alias("state"), F.count("*").alias("sightings"))
+    following = periods.select("url", (F.col("period") - 1).alias("period"), F.col("valid_from").alias("valid_to"))
+    return (periods.join(following, ["url", "period"], "left")
+            .select("url", "valid_from", "valid_to", "state.price", "state.status", "sightings"))
+
+
+#: What is worked out from the cards.
+DERIVED = {"listings": summarize_listings, "history": listing_history}
+
+
+def merge_cards(spark: SparkSession, cards: DataFrame, table_dir: str, tables: tuple[str, ...] = tuple(DERIVED),
+                buckets: int = BUCKETS) -> None:
+    """Merge cards into the tables at ``table_dir`` (created on first use). Cards
     without URL are left out."""
-    store, listings = _folders(table_dir)
-    given = cards.where(has_url(cards)).select(*STORE_COLUMNS)
-    _append_new(spark, given, store)
-    changed = spark.read.parquet(store).join(given.select("url").distinct(), "url", "left_semi")
-    merge_keyed(spark, listings, stage(summarize_listings(changed), "changed_listings"), ["url"],
-                _most_seen)
+    store = f"{table_dir.rstrip('/')}/cards"
+    new = (cards.where(has_url(cards)).select(*STORE_COLUMNS).dropDuplicates(["list_id", "pos"])
+           .withColumn("bucket", F.pmod(F.xxhash64("url"), F.lit(buckets)).cast("int")))
+    touched = [bucket for bucket, in new.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    if fs.exists(spark, store):
+        stored = spark.read.parquet(store).where(F.col("bucket").isin(touched)).select("list_id", "pos")
+        new = new.join(stored, ["list_id", "pos"], "left_anti").select(*STORE_COLUMNS, "bucket")
+    # Rebalancing gives each partition few files, and a large one several tasks.
+    new.hint("rebalance", "bucket").write.partitionBy("bucket").mode("append").parquet(store)
+    stored = spark.read.parquet(store).where(F.col("bucket").isin(touched))
+    for name in tables:
+        (DERIVED[name](stored.drop("bucket")).withColumn("bucket", F.pmod(F.xxhash64("url"), F.lit(buckets)).cast("int"))
+         .hint("rebalance", "bucket").write.partitionBy("bucket").mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(f"{table_dir.rstrip('/')}/{name}"))
+
+
+def read_merged(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
+    """A derived table; before a card was merged, it has no rows."""
+    folder = f"{table_dir.rstrip('/')}/{name}"
+    if fs.exists(spark, folder):
+        return spark.read.parquet(folder).drop("bucket")
+    types = {"list_id": "long", "pos": "int", "captured_at": "timestamp"}
+    none = ", ".join(f"{c} {types.get(c, 'string')}" for c in STORE_COLUMNS)
+    return DERIVED[name](spark.createDataFrame([], none))
 
 
 def listing_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored listings, one row per URL (none before a card was merged)."""
-    store, listings = _folders(table_dir)
-    table = read_keyed(spark, listings)
-    return table if table is not None else summarize_listings(spark.read.parquet(store))
+    """The stored listings, one row per URL."""
+    return read_merged(spark, table_dir, "listings")

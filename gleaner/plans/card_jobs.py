@@ -16,7 +16,8 @@ from gleaner.functions.urls import search_url
 from gleaner.plans import sql_parts as S
 from gleaner.operators import cards as C
 from gleaner.operators import details as D
-from gleaner.operators.upsert import STORE_COLUMNS, listing_table, merge_cards
+from gleaner.operators.requests import match_counts
+from gleaner.operators.upsert import STORE_COLUMNS, merge_cards, read_merged
 from gleaner.session import run_folder
 from gleaner.sources.tables import read_cards, read_details, read_table
 
@@ -26,9 +27,6 @@ DEFAULT_KEYWORD = " 아이폰 15 "
 CARD_TEXT_COLUMNS = ("title", "price", "location", "time", "badge", "url", "category")
 # Card fields the merge jobs read.
 ENRICH_CARD_COLUMNS = ("url", "title", "location", "category")
-# Largest number of search requests matched against cards in one pass; the
-# requests travel to every task as one array, so their number is bounded.
-MAX_SPECS_PER_PASS = 2000
 
 
 def query_parse_price(spark: SparkSession, root: str) -> DataFrame:
@@ -134,66 +132,41 @@ def query_mark_failed_details(spark: SparkSession, root: str) -> DataFrame:
     return out.select("list_id", "pos", "url", "failed", "error", "marker")
 
 
-def keyword_match_counts(spark: SparkSession, specs: DataFrame, cards: DataFrame,
-                         max_specs: int = MAX_SPECS_PER_PASS) -> DataFrame:
-    """Per search request, the distinct item URLs whose card title holds every
-    keyword token and whose won price lies within the non-zero bounds.
-
-    Cards are first reduced to distinct (url, title, price) triples. The
-    requests are shipped to the tasks as one array value (a scalar subquery)
-    of at most ``max_specs`` entries; larger request tables are split into
-    passes by a hash of ``spec_id``. Only matching (request, url) pairs are
-    emitted, never all pairs."""
-    triples = (cards.where(C.has_url(cards))
-               .select("url", F.lower("title").alias("t"), parse_price("price").alias("p"))
-               .dropDuplicates())
-    prepared = specs.select(
-        "spec_id",
-        C.keyword_tokens("keyword").alias("tokens"),
-        F.when(F.col("min_price") != 0, F.col("min_price")).alias("lo"),
-        F.when(F.col("max_price") != 0, F.col("max_price")).alias("hi"))
-    n_specs = prepared.count()
-    passes = max(1, -(-n_specs // max_specs))
-    results = []
-    for i in range(passes):
-        part = prepared if passes == 1 else prepared.where(
-            F.pmod(F.xxhash64("spec_id"), F.lit(passes)) == i)
-        arr = part.select(F.collect_list(F.struct("spec_id", "tokens", "lo", "hi"))).scalar()
-
-        def matches(s):
-            title_ok = F.forall(s["tokens"], lambda tok: F.contains(F.col("t"), tok)) \
-                & (F.col("t").isNotNull() | (F.size(s["tokens"]) == 0))
-            lo_ok = s["lo"].isNull() | (F.col("p").isNotNull() & (F.col("p") >= s["lo"]))
-            hi_ok = s["hi"].isNull() | (F.col("p").isNotNull() & (F.col("p") <= s["hi"]))
-            # Cheap bound checks first: the token test runs only for cards in range.
-            return F.coalesce(lo_ok & hi_ok & title_ok, F.lit(False))
-
-        hits = (triples.withColumn("_specs", arr)
-                .select("url", F.explode(F.filter("_specs", matches)).alias("s"))
-                .select(F.col("s.spec_id").alias("spec_id"), "url"))
-        results.append(hits)
-    hits = results[0]
-    for h in results[1:]:
-        hits = hits.unionByName(h)
-    counts = hits.groupBy("spec_id").agg(F.countDistinct("url").alias("matches"))
-    return (specs.select("spec_id").join(counts, "spec_id", "left")
-            .select("spec_id", F.coalesce("matches", F.lit(0).cast("long")).alias("matches")))
-
-
 def query_keyword_match_counts(spark: SparkSession, root: str) -> DataFrame:
-    return keyword_match_counts(spark, read_table(spark, root, "search_specs"),
-                                read_cards(spark, root, ["url", "title", "price"], dedup=False))
+    return match_counts(read_table(spark, root, "search_specs"),
+                        read_cards(spark, root, ["url", "title", "price"], dedup=False))
 
 
 def query_upsert_listings(spark: SparkSession, root: str) -> DataFrame:
     """Merge every card into a fresh URL-keyed table and return the table."""
     table_dir = run_folder(spark, "upsert_listings")
-    merge_cards(spark, read_cards(spark, root, STORE_COLUMNS, dedup=False), table_dir)
-    return listing_table(spark, table_dir)
+    merge_cards(spark, read_cards(spark, root, STORE_COLUMNS, dedup=False), table_dir, ("listings",))
+    return read_merged(spark, table_dir, "listings")
+
+
+def query_listing_history(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every card into a fresh table of price and status periods and return the table."""
+    table_dir = run_folder(spark, "listing_history")
+    merge_cards(spark, read_cards(spark, root, STORE_COLUMNS, dedup=False), table_dir, ("history",))
+    return read_merged(spark, table_dir, "history")
 
 
 # --- reference SQL (DuckDB, tables as views) ---------------------------------
 
+# Periods of equal price and status: a period starts where the state differs from the sighting before.
+LISTING_HISTORY_SQL = f"""
+WITH {S.CARDS}, seen AS (
+  SELECT url, captured_at, coalesce(price, '') price, {S.STATUS_SOLD} status FROM cards WHERE url <> ''
+  QUALIFY row_number() OVER (PARTITION BY url, captured_at ORDER BY list_id DESC, pos DESC) = 1),
+flagged AS (
+  SELECT *, CASE WHEN (price, status) IS DISTINCT FROM lag((price, status)) OVER (PARTITION BY url ORDER BY captured_at)
+            THEN 1 ELSE 0 END starts FROM seen),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY url ORDER BY captured_at) period FROM flagged),
+periods AS (SELECT url, period, min(captured_at) valid_from, any_value(price) price, any_value(status) status,
+            count(*) sightings FROM numbered GROUP BY url, period)
+SELECT url, valid_from, lead(valid_from) OVER (PARTITION BY url ORDER BY period) valid_to, price, status, sightings
+FROM periods"""
+
 _BASE = "'https://market.example/kr/buy-sell/'"
 _KW = S.strip("coalesce(keyword, '')")
 

@@ -27,6 +27,15 @@ def query_stream_new_listings(spark: SparkSession, root: str) -> DataFrame:
     return S.read_new_listings(spark, f"{folder}/out").drop("batch_id")
 
 
+def query_stream_search_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Each item that matches a stored search request, once per request."""
+    folder = run_folder(spark, "stream_search_alerts")
+    stream = S.read_stream(spark, table_path(root, "listing_cards"),
+                           read_table(spark, root, "listing_cards"))
+    _run(S.search_alerts_stream(stream, read_table(spark, root, "search_specs"), f"{folder}/out", f"{folder}/checkpoint"))
+    return spark.read.parquet(f"{folder}/out").select(*S.ALERT_COLUMNS)
+
+
 def query_stream_detail_upserts(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "stream_detail_upserts")
     stream = S.read_stream(spark, table_path(root, "listing_details"),

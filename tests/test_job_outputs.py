@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import data_dir
 from gleaner.functions.details import parse_engagement, pick_description, pick_seller
-from gleaner.operators.upsert import listing_table, merge_cards
+from gleaner.operators.upsert import listing_table, merge_cards, read_merged
 from gleaner.plans import capture_jobs, classify_jobs, export_jobs, taxonomy_jobs
 from gleaner.plans.listings import run_listings
 from gleaner.sources.csv import read_csv, write_csv
@@ -146,9 +147,34 @@ def test_merge_rewrites_only_the_buckets_of_its_urls(spark, tmp_path):
         F.lit("t").alias("title"), F.lit("1").alias("price"), F.lit("").alias("badge"))
     table = str(tmp_path / "t")
     merge_cards(spark, cards, table)
+    files = {name: set(os.listdir(f"{table}/listings/{name}")) for name in os.listdir(f"{table}/listings") if "bucket=" in name}
     merge_cards(spark, cards.where("pos = 5").withColumn("pos", F.lit(900)), table)
-    merges = sorted(os.listdir(f"{table}/listings/data"))
-    second = [d for d in os.listdir(f"{table}/listings/data/{merges[1]}") if d.startswith("bucket=")]
-    assert len(second) == 1
+    assert [set(os.listdir(f"{table}/listings/{name}")) == old for name, old in files.items()].count(False) == 1
     rows = {r.url: r.sightings for r in listing_table(spark, table).collect()}
     assert len(rows) == 300 and rows["u5"] == 2 and rows["u6"] == 1
+
+
+def test_history_is_the_same_however_cards_arrive(spark, tmp_path):
+    # Made-up sightings: one item is seen every minute and changes now and then, others rarely.
+    draw = random.Random(3)
+    rows = [(f"u{min(draw.randint(0, 30), 6)}", i // 50, i % 50, datetime(2027, 1, 1) + timedelta(minutes=draw.randint(0, 3000)),
+             "t", draw.choice(["1", "1", "1", "2", None]), draw.choice(["", "", "거래완료"])) for i in range(2500)]
+    cards = spark.createDataFrame(rows, "url string, list_id long, pos int, captured_at timestamp, title string, price string, badge string")
+    merge_cards(spark, cards, str(tmp_path / "once"))
+    for part in (2, 0, 1, 1):
+        merge_cards(spark, cards.where(f"pos % 3 = {part}"), str(tmp_path / "split"), buckets=5)
+    once, split = (read_merged(spark, str(tmp_path / name), "history").collect() for name in ("once", "split"))
+    assert sorted(map(str, once)) == sorted(map(str, split))
+    seen = {}
+    for url, list_id, pos, at, _, price, badge in rows:
+        seen[url, at] = max(seen.get((url, at), (-1,)), (list_id, pos, price or "", badge or "판매중"))
+    expected, last = [], None
+    for (url, at), (*_, price, status) in sorted(seen.items()):
+        if last and last[0] == url and last[3:5] == [price, status]:
+            last[5] += 1
+        else:
+            if last and last[0] == url:
+                last[2] = at
+            last = [url, at, None, price, status, 1]
+            expected.append(last)
+    assert sorted(map(list, once)) == expected and len(expected) > 800

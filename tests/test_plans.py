@@ -128,14 +128,3 @@ def test_batch_cap_on_long_lists(spark):
     assert {b for l, b in accepted(False) if l == 2} == {0, 1, 2, 4, 5}
     capped = C.cap_list_batches(cards).where("list_id = 1").select("pos").distinct().count()
     assert capped == 42 * 24
-
-
-def test_keyword_matches_in_several_passes_equal_one_pass(spark):
-    from gleaner.sources.tables import read_cards, read_table
-    root = data_dir("sf0.01")
-    specs = read_table(spark, root, "search_specs")
-    cards = read_cards(spark, root, ["url", "title", "price"], dedup=False)
-    one = card_jobs.keyword_match_counts(spark, specs, cards)
-    many = card_jobs.keyword_match_counts(spark, specs, cards, max_specs=7)
-    assert one.count() == many.count() == specs.count()
-    assert one.exceptAll(many).count() == 0
