@@ -24,7 +24,7 @@ from gleaner.plans import sql_parts as S
 from gleaner.operators import cards as C
 from gleaner.operators import details as D
 from gleaner.session import run_folder
-from gleaner.sources.csv import run_stamp, write_csv, write_headers
+from gleaner.sources.csv import run_stamp, write_csv, write_csv_per, write_headers
 from gleaner.sources.tables import read_cards, read_details
 
 # Card fields the listing jobs read. Copies of a card are not removed up front:
@@ -189,8 +189,10 @@ def run_listings(spark: SparkSession, root: str, folder: str, kind: str = "full"
     path = f"{folder.rstrip('/')}/{stamp or run_stamp(prefix)}"
     make(cards, details).write.parquet(f"{path}.rows")
     rows = spark.read.parquet(f"{path}.rows")
-    write_csv(rows, f"{path}.csv", layout, bom=True, order=export_order(),
-              per="list_id" if kind == "sold" else None)
+    if kind == "sold":
+        write_csv_per(rows, f"{path}.csv", layout, "list_id", export_order())
+    else:
+        write_csv(rows, f"{path}.csv", layout, order=export_order())
     counts = stage_counts(cards, details, kind)
     counts.write.json(f"{path}.counts")
     counts = spark.read.schema(counts.schema).json(f"{path}.counts")

@@ -29,3 +29,32 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def join_parts(spark: SparkSession, header: bytes, folder: str, path: str) -> None:
+    """Make the file ``path`` of ``header`` and the part files in ``folder``, which Spark wrote there, and remove these.
+
+    HDFS joins files without reading them; elsewhere their bytes are copied, a buffer at a time."""
+    jvm = spark.sparkContext._jvm
+    storage, parts = _fs(spark, folder)
+    names = sorted((n for n in list_names(spark, folder) if n.startswith("part-")),
+                   key=lambda n: (int(n.split("-")[1]), n))
+    files = [jvm.org.apache.hadoop.fs.Path(parts, n) for n in names]
+    target_storage, target = _fs(spark, path)
+    out = target_storage.create(target, False)
+    try:
+        out.write(header)
+        if storage.getScheme() != "hdfs":
+            for file in files:
+                part = storage.open(file)
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, out, 1 << 20, False)
+                part.close()
+    finally:
+        out.close()
+    full = [f for f in files if storage.getFileStatus(f).getLen()]
+    if storage.getScheme() == "hdfs" and full:
+        array = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(full))
+        for i, file in enumerate(full):
+            array[i] = file
+        storage.concat(target, array)
+    storage.delete(parts, True)

@@ -3,7 +3,8 @@ table, against exact answers computed in the test."""
 
 from __future__ import annotations
 
-import glob
+import csv
+import io
 import json
 import math
 import os
@@ -22,8 +23,9 @@ from gleaner.sources.seeds import read_seed_urls
 from gleaner.sources.tables import read_cards, read_details
 
 
-def _bytes(folder: str) -> list[bytes]:
-    return [open(p, "rb").read() for p in sorted(glob.glob(f"{folder}/part-*"))]
+def _bytes(path: str) -> bytes:
+    with open(path, "rb") as file:
+        return file.read()
 
 
 def test_export_listings_csv_dialect_and_order(spark):
@@ -34,10 +36,8 @@ def test_export_listings_csv_dialect_and_order(spark):
     path = export_jobs.export_listings_csv(rows, folder)
     name = os.path.basename(path)
     assert len(name) == len("2027-01-01-000000.csv") and name[4] == "-" and name[10] == "-"
-    parts = [b for b in _bytes(path) if b]
-    assert parts and all(b.startswith("﻿title,price,location,time,status,category\r\n"
-                                      .encode()) for b in parts)
-    body = b"".join(parts)
+    body = _bytes(path)
+    assert body.startswith("﻿title,price,location,time,status,category\r\n".encode()) and body.count(b"status,category") == 1
     assert b"\n" not in body.replace(b"\r\n", b"")
     back = read_csv(spark, path)
     assert back.columns == ["title", "price", "location", "time", "status", "category"]
@@ -57,7 +57,7 @@ def test_empty_export_is_a_header(spark):
                                       "title string, price string, location string, time string, "
                                       "status string, category string")
     path = export_jobs.export_listings_csv(empty, tempfile.mkdtemp(prefix="gleaner-export-"))
-    assert b"".join(_bytes(path)) == "﻿title,price,location,time,status,category\r\n".encode()
+    assert _bytes(path) == "﻿title,price,location,time,status,category\r\n".encode()
 
 
 def test_quoting_keeps_text(spark):
@@ -66,13 +66,26 @@ def test_quoting_keeps_text(spark):
     df = spark.createDataFrame(values, "title string, price string, location string, "
                                        "time string, status string, category string")
     path = write_csv(df, f"{tempfile.mkdtemp(prefix='gleaner-csv-')}/x.csv", df.columns)
-    raw = b"".join(_bytes(path)).decode("utf-8")
+    raw = _bytes(path).decode("utf-8")
     assert '"a,b","say ""hi"""' in raw and " padded ," in raw
     back = read_csv(spark, path).collect()[0]
     assert back.title == "a,b" and back.price == 'say "hi"' and back.location == " padded "
     assert back.status == "​zero\twidth　" and back.category == "🙂"
 
 
+def test_one_file_from_many_tasks(spark, tmp_path):
+    # Made-up fields with everything that needs quotes.
+    fields = ["", "a", "a,b", 'say "hi"', "two\nlines", "cr\rhere", "crlf\r\n,", " padded ", "é🙂", "\t", '"']
+    rows = [(i, fields[i % 11], fields[i // 11 % 11]) for i in range(2000)]
+    df = spark.createDataFrame(rows, "i long, title string, `price, won` string").repartition(13)
+    path = write_csv(df, str(tmp_path / "x.csv"), df.columns, order=[F.col("i")])
+    expected = io.StringIO(newline="")
+    csv.writer(expected).writerows([df.columns, *rows])
+    assert _bytes(path).decode("utf-8-sig") == expected.getvalue() and _bytes(path).startswith("﻿".encode())
+    with pytest.raises(Exception, match="exists"):
+        write_csv(df, path, df.columns)
+
+
 def test_read_csv_requires_title(spark):
     df = spark.createDataFrame([("x",)], "name string")
     path = write_csv(df, f"{tempfile.mkdtemp(prefix='gleaner-csv-')}/x.csv", ["name"])
