@@ -8,6 +8,8 @@ lands whole in one task.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from gleaner.functions.listing import (
     category_allowed, category_allowed_or_blank, normalize_status, parse_price,
 )
 from gleaner.functions.text import empty_if_null, is_blank, ws_tokens
+from gleaner.session import stage
 
 # Target of the "load more" loop: batches are accepted until this many cards.
 TARGET_CARDS = 1000
@@ -157,14 +160,25 @@ def cap_list_batches(df: DataFrame, target: int = TARGET_CARDS,
     return df.join(accepted, ["list_id", "batch_no"], "left_semi")
 
 
+def numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
+    """0-based position of each row of the whole table in the order of ``order``.
+
+    Rows are sorted in ranges and stored with their places there; the sizes of
+    the ranges, one row each, give the places in the whole table."""
+    ranges = stage(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    ranges = ranges.withColumns({"_range": F.shiftright("_at", 33), "_at": F.col("_at") % (1 << 33)})
+    sizes = sorted(map(tuple, ranges.groupBy("_range").count().collect()))
+    before = accumulate((n for _, n in sizes), initial=0)
+    starts = df.sparkSession.createDataFrame([(r, b) for (r, _), b in zip(sizes, before)], "_range long, _before long")
+    return ranges.join(starts, "_range").withColumn(name, F.col("_before") + F.col("_at")).drop("_range", "_before", "_at")
+
+
 def running_index(df: DataFrame, group: list[str], order: list[str] | str,
                   name: str = "idx", chunk: int = RANK_CHUNK) -> DataFrame:
-    """0-based position of each row within ``group`` (may be empty: the whole
-    table) in the order of ``order``, whose last column is an integer and
+    """0-based position of each row within ``group`` in the order of ``order``, whose last column is an integer and
     whose columns together are unique within the group.
 
-    A plain ``row_number`` over the group would put a hot group (or the whole
-    table) in one task. Instead rows are cut into chunks by the leading order
+    A plain ``row_number`` over the group would put a hot group in one task. Instead rows are cut into chunks by the leading order
     columns and ``last div chunk``; a window numbers rows inside each chunk, and
     the sizes of earlier chunks, taken from a small per-chunk table, are added
     as an offset."""

@@ -31,12 +31,23 @@ def write_classified_csv(classified: DataFrame, path: str, columns=("vec_id", "t
     return write_csv(classified, path, cols, bom=False, keep_nulls=True)
 
 
-def classify_csv(spark: SparkSession, source: str, target: str, centroids: DataFrame, encoder,
-                 threshold: float = K.DEFAULT_THRESHOLD) -> str:
+def with_known_embeddings(rows: DataFrame, vectors: DataFrame, output: str = "_embedding") -> DataFrame:
+    """Adds the embedding of the first title in ``vectors`` (by vec_id) that is equal once normalised, or NULL."""
+    known = (vectors.where("title is not null").groupBy(normalize_title("title").alias("_like"))
+             .agg(F.min_by("embedding", "vec_id").alias(output)))
+    return rows.withColumn("_like", normalize_title("title")).join(known, "_like", "left").drop("_like")
+
+
+def classify_csv(spark: SparkSession, source: str, target: str, centroids: DataFrame, encoder=None,
+                 vectors: DataFrame | None = None, threshold: float = K.DEFAULT_THRESHOLD) -> str:
     """Classify the titles of a headed CSV and write all its columns, followed by
     predicted type and score, as CSV to ``target``. ``encoder`` maps titles to
-    vectors of the same space as ``centroids``; titles a rule labels skip it."""
+    vectors of the same space as ``centroids``; titles a rule labels skip it. Instead of it, ``vectors`` may
+    hold the embeddings of titles (vec_id, title, embedding)."""
     rows = read_csv(spark, source)
+    if vectors is not None:
+        known = K.classify_titles(with_known_embeddings(rows, vectors), centroids, threshold, embedding="_embedding")
+        return write_classified_csv(known, target, rows.columns)
     out = K.classify_titles(rows, centroids, threshold, embedding="_embedding", encoder=encoder)
     return write_classified_csv(out, target, rows.columns)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from datetime import datetime, timedelta
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -178,3 +179,17 @@ def test_history_is_the_same_however_cards_arrive(spark, tmp_path):
             last = [url, at, None, price, status, 1]
             expected.append(last)
     assert sorted(map(list, once)) == expected and len(expected) > 800
+
+
+def test_digests_hold_links_to_all_sites(spark, sf01):
+    digests = {r.page_id: r for r in export_jobs.query_digest_all_links(spark, sf01).collect()}
+    same_site = export_jobs.query_page_digest(spark, sf01).collect()
+    assert set(digests) == {r.page_id for r in same_site}
+    others = 0
+    for page in same_site:
+        links = digests[page.page_id].links
+        authority = urlsplit(page.url).netloc
+        assert page.links == [link for link in links if urlsplit(link).netloc == authority]
+        assert digests[page.page_id].links_count == len(links) == len(set(links))
+        others += len(links) - len(page.links)
+    assert others > 100
