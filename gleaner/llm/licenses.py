@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from importlib.resources import files
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,25 @@ TEMPLATES = (
         ("bsd", "bsd"), ("isc", "isc"), ("mpl", "mpl"), ("cc0", "cc0"), ("unlicense", "unlicense"))),
 )
 
+# Wording that licences share with contracts, terms of use and notices of any kind.
+COMMON_CLAUSES = (
+    "is provided as is and as available without warranty of any kind either express or implied statutory or otherwise",
+    "provided as is without warranty of any kind express or implied including but not limited to the warranties of "
+    "merchantability fitness for a particular purpose and non infringement",
+    "without warranties or conditions of any kind either express or implied including without limitation any warranties or "
+    "conditions of title noninfringement merchantability or fitness for a particular purpose",
+    "any express or implied warranties including but not limited to the implied warranties of merchantability and fitness for "
+    "a particular purpose are disclaimed",
+    "in no event shall we our affiliates or suppliers be liable to you or any third party for any direct indirect incidental "
+    "special exemplary punitive or consequential damages including but not limited to procurement of substitute goods or "
+    "services loss of use data or profits or business interruption however caused and on any theory of liability whether in "
+    "contract strict liability or tort including negligence or otherwise arising in any way out of the use of this service "
+    "even if advised of the possibility of such damage",
+    "to the maximum extent permitted by applicable law", "unless required by applicable law or agreed to in writing",
+    "under no circumstances and under no legal theory whether in tort including negligence contract or otherwise",
+    "the entire risk as to the quality and performance is with you", "all rights reserved", "the terms and conditions of this agreement",
+)
+
 # Lower-cases A-Z and turns all other ASCII characters than letters and digits into spaces.
 _WORD_BYTES = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 
@@ -140,8 +160,10 @@ class LicenseScanner:
     """Finds phrases and edited notices in word lists."""
 
     def __init__(self, phrases=PHRASES, templates=TEMPLATES, min_run: int = 5, max_gap: int = 12,
-                 min_share: float = 0.5, min_words: int = 20):
+                 min_share: float = 0.5, min_words: int = 20, long_quote: int = 60):
         self.min_run, self.max_gap, self.min_share, self.min_words = min_run, max_gap, min_share, min_words
+        self.long_quote = long_quote
+        self.common = SuffixAutomaton([license_words(text.encode()) for text in COMMON_CLAUSES])
         self.labels = [label for label, _ in (*phrases, *templates)]
         self.sequences = [license_words(text.encode()) for _, text in (*phrases, *templates)]
         self.automaton = SuffixAutomaton(self.sequences)
@@ -171,29 +193,41 @@ class LicenseScanner:
             last = i, state, length
         if last and last[2] >= self.min_run:
             runs.append(last)
-        return found + self._chains(runs)
+        return found + (self._chains(runs, self._own_words(words)) if runs else [])
+
+    def _own_words(self, words: Sequence[bytes]) -> list[int]:
+        """For each place, how many words before it lie outside common clauses (at least four words in a row)."""
+        own = [1] * len(words)
+        for i, _, length in self.common.statistics(words):
+            if length >= 4:
+                own[i + 1 - length:i + 1] = [0] * length
+        return list(accumulate(own, initial=0))
+
+    def _chains(self, runs: list[tuple[int, State, int]], own: list[int]) -> list[dict]:
+        """Joins runs of a template that follow each other in text and template.
 
-    def _chains(self, runs: list[tuple[int, State, int]]) -> list[dict]:
-        """Joins runs of a template that follow each other in text and template."""
+        Words of common clauses don't make a notice, unless the quote is long."""
         open_chains: dict[int, list[int]] = {}
         done = []
         for i, state, length in runs:
             for number, place in state.places.items():
                 if number < self.n_phrases:
                     continue
-                # start and end in the text, end in the template, words covered
+                # start and end in the text, end in the template, words covered, those outside common clauses
                 chain = open_chains.get(number)
                 if chain and i + 1 - length - chain[1] <= self.max_gap and place > chain[2]:
-                    chain[3] += min(length, place - chain[2], i + 1 - chain[1])
+                    more = min(length, place - chain[2], i + 1 - chain[1])
+                    chain[3] += more
+                    chain[4] += own[i + 1] - own[i + 1 - more]
                     chain[1:3] = i + 1, place
                 else:
                     if chain:
                         done.append((number, chain))
-                    open_chains[number] = [i + 1 - length, i + 1, place, length]
+                    open_chains[number] = [i + 1 - length, i + 1, place, length, own[i + 1] - own[i + 1 - length]]
         sizes = [len(words) for words in self.sequences]
         return self._clearest([(c[3], min(1.0, c[3] / sizes[n]), self.labels[n], c[0], c[1])
                                for n, c in [*done, *open_chains.items()]
-                               if c[3] >= min(self.min_words, self.min_share * sizes[n])])
+                               if c[4] >= min(self.min_words, self.min_share * sizes[n]) or c[3] >= self.long_quote])
 
     @staticmethod
     def _clearest(chains: list[tuple[int, float, str, int, int]]) -> list[dict]:
@@ -235,7 +269,7 @@ def find_licenses(docs: DataFrame, text: str = "text", output: str = "licenses",
 
     Runs of at least ``min_run`` words count towards a notice; up to ``max_gap``
     other words may stand between two; together they must cover ``min_share`` of
-    the template or ``min_words`` words of it."""
+    the template or ``min_words`` words of it, those of clauses that any contract may have not counted."""
     @F.arrow_udf(NOTICES)
     def scan(texts: pa.Array) -> pa.Array:
         scanner = _scanner(phrases, templates, min_run, max_gap, min_share, min_words)

@@ -1,7 +1,9 @@
 """Exact top-k search by inner product, over an impact-ordered index.
 
 Vectors are turned into whole numbers. Within a block, the components are kept in
-segments by the size of their impact, largest first, whatever their dimension. A search
+segments by the size of their impact, largest first, whatever their dimension. Large impacts are few, so their
+segments are lists of postings (vector, dimension, impact); a segment that holds most components of some dimensions
+is kept as a table of these. A search
 adds up the scores segment by segment. What is still missing can't exceed the product
 of the query's length and the length of a vector's remaining components, so after
 each segment every score has an upper and a lower bound. The search stops once few
@@ -38,6 +40,33 @@ def quantised(vector: Column, scale: int = 256) -> Column:
     return F.when(fine, F.transform(values, lambda x: F.floor(x * scale).cast("long")))
 
 
+#: A segment with a smaller share of a block's components than this is kept as postings.
+SPARSE = 0.05
+
+
+class Postings:
+    """The components of a segment, vector by vector; adding up scores takes as long as there are components."""
+
+    def __init__(self, vectors: np.ndarray, inside: np.ndarray, kind: type):
+        rows, self.dims = np.nonzero(inside)
+        self.impacts = vectors[rows, self.dims].astype(kind)
+        self.rows, self.starts = np.unique(rows, return_index=True)
+
+    def add_to(self, scores: np.ndarray, queries: np.ndarray) -> None:
+        scores[:, self.rows] += np.add.reduceat(queries[:, self.dims] * self.impacts, self.starts, axis=1)
+
+
+class Table:
+    """The components of a segment as a matrix of its dimensions."""
+
+    def __init__(self, vectors: np.ndarray, inside: np.ndarray, kind: type):
+        self.dims = np.flatnonzero(inside.any(axis=0))
+        self.impacts = np.where(inside, vectors, 0)[:, self.dims].astype(kind).T
+
+    def add_to(self, scores: np.ndarray, queries: np.ndarray) -> None:
+        scores += queries[:, self.dims] @ self.impacts
+
+
 class ImpactIndex:
     """A block of vectors, with segments of components by descending impact.
 
@@ -50,13 +79,12 @@ class ImpactIndex:
         most = float(np.abs(vectors).max(initial=0)) * largest_query * max(1, vectors.shape[1])
         self.kind = np.float32 if most < 1 << 24 else np.float64 if most < 1 << 53 else np.int64
         digits = np.frexp(np.abs(vectors).astype(np.float64))[1]
-        self.segments = []
+        self.segments: list[tuple[Postings | Table, np.ndarray]] = []
         for level in sorted(set(np.unique(digits).tolist()) - {0}, reverse=True):
             inside = digits == level
-            dims = np.flatnonzero(inside.any(axis=0))
+            segment = (Postings if inside.mean() < SPARSE else Table)(vectors, inside, self.kind)
             rest = np.where(digits < level, vectors, 0).astype(np.float64)
-            self.segments.append((dims, np.where(inside, vectors, 0)[:, dims].astype(self.kind).T,
-                                  np.sqrt((rest * rest).sum(axis=1))))
+            self.segments.append((segment, np.sqrt((rest * rest).sum(axis=1))))
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, enough: int) -> list[tuple[int, int, int]]:
         """(query id, vector id, score) of the best ``k`` of each query, and of those
@@ -66,9 +94,10 @@ class ImpactIndex:
         own = query_ids[:, None] == self.ids[None, :]
         scores = np.zeros(own.shape, self.kind)
         active = np.arange(len(queries))
-        segments = self.segments or [(np.arange(0), np.zeros((0, len(self.ids)), self.kind), np.zeros(len(self.ids)))]
-        for last, (dims, values, rest) in enumerate(segments, 1 - len(segments)):
-            scores += queries[active][:, dims].astype(self.kind) @ values
+        segments = self.segments or [(None, np.zeros(len(self.ids)))]
+        for last, (segment, rest) in enumerate(segments, 1 - len(segments)):
+            if segment:
+                segment.add_to(scores, queries[active].astype(self.kind))
             # A little more than the bound, for the rounding of lengths.
             missing = lengths[active, None] * rest[None, :] * 1.000001
             low = np.where(own, -np.inf, scores - missing)

@@ -13,7 +13,8 @@ name and reports it when it is complete; only reported files are read, so a task
 is lost and run again leaves no half or double records.
 
 Results for odd rows: a NULL page is an empty payload; a NULL id is not written to the
-record, and comes back as NULL; of repeated rows, all that have the largest id are responses.
+record, and comes back as NULL; of repeated rows, all that have the largest id are responses; an empty table
+makes no archive and reads back empty.
 """
 
 from __future__ import annotations
@@ -32,11 +33,23 @@ from pyspark.sql import functions as F
 from gleaner.session import run_folder, stage
 from gleaner.sources.tables import read_table
 
+#: Names that Spark's connectors have for stores which Arrow knows under another.
+SCHEMES = {"s3a": "s3", "s3n": "s3", "wasbs": "abfss"}
 MAGIC = b"\x1f\x8b\x08"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: The tables hold no time of capture, and every record needs a date.
 NO_DATE = "1970-01-01T00:00:00Z"
 
+def store_of(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path in Spark's notation, and the path there."""
+    return fs.FileSystem.from_uri(arrow_uri(path))
+
+
+def arrow_uri(path: str) -> str:
+    scheme, mark, rest = path.partition(":/")
+    return f"{SCHEMES.get(scheme, scheme)}{mark}{rest}"
+
+
 FILES = "path string, bytes bigint, records bigint"
 RECORDS = ("page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
            "payload_digest string, payload binary")
@@ -70,11 +83,13 @@ def write_archives(pages: DataFrame, folder: str, id_: str = "page_id", url: str
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_).cast("long").alias("id"), F.col(url).alias("url"), payload.alias("payload"))
     rows = rows.withColumn("sha1", F.sha1("payload"))
-    responses = rows.groupBy("sha1").agg(F.max("id").alias("response"))
-    rows = rows.join(responses, "sha1").select(
-        "id", "url", "sha1", F.octet_length("payload").alias("size"),
-        F.when(F.col("id") < F.col("response"), F.col("response")).alias("refers_to"),
-        F.when(F.col("id") < F.col("response"), F.lit(b"")).otherwise(F.col("payload")).alias("payload"))
+    # Revisits are found among digests alone; then payloads move by id, so copies of a common page don't meet.
+    digests = rows.select("id", "sha1")
+    responses = digests.groupBy("sha1").agg(F.max("id").alias("refers_to"))
+    revisits = digests.where("id is not null").distinct().join(responses, "sha1").where("id < refers_to")
+    rows = rows.join(revisits, ["id", "sha1"], "left").select(
+        "id", "url", "sha1", F.octet_length("payload").alias("size"), "refers_to",
+        F.when(F.col("refers_to").isNotNull(), F.lit(b"")).otherwise(F.col("payload")).alias("payload"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, out, size, count = f"{folder}/{uuid4().hex}.warc.gz", None, 0, 0
@@ -82,7 +97,7 @@ def write_archives(pages: DataFrame, folder: str, id_: str = "page_id", url: str
             for row in zip(*(batch.column(c) for c in ("id", "url", "payload", "size", "sha1", "refers_to")),
                            strict=True):
                 if out is None:
-                    store, name = fs.FileSystem.from_uri(path)
+                    store, name = store_of(path)
                     store.create_dir(name.rpartition("/")[0], recursive=True)
                     out = store.open_output_stream(name, compression=None)
                 page, address, content, length, sha1, refers_to = (v.as_py() for v in row)
@@ -166,7 +181,7 @@ def read_archives(files: DataFrame, split_bytes: int = 32 << 20, with_payload: b
         rows, held = [], 0
         for batch in batches:
             for path, start in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist(), strict=True):
-                store, name = fs.FileSystem.from_uri(path)
+                store, name = store_of(path)
                 with store.open_input_file(name) as file:
                     for content in records_between(file, start, min(start + split_bytes, file.size())):
                         rows.append(parse_record(content, with_payload))

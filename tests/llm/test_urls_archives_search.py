@@ -13,8 +13,9 @@ import pytest
 
 from gleaner.llm.topk_search import top_k
 from gleaner.llm.url_filter import PAGE_RULES, build_trie, filter_urls, judge
-from gleaner.llm.warc import parse_record, read_archives, records_between, write_archives
+from gleaner.llm.warc import arrow_uri, parse_record, query_archived_pages, read_archives, records_between, write_archives
 from gleaner.session import run_folder
+from gleaner.sources.tables import read_table
 
 
 def test_longest_rule_wins():
@@ -103,3 +104,33 @@ def test_top_k_of_few_and_none(table):
     rows = table([(0, [1.0]), (1, [2.0]), (None, [3.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in top_k(rows.where("vec_id = 0"), rows).collect()] == [(0, 1, 1, 131072)]
     assert top_k(rows.limit(0), rows).count() == top_k(rows, rows.limit(0)).count() == 0
+
+
+def test_columns_of_the_archive_query(spark, sf01):
+    stored = read_table(spark, sf01, "pages")
+    copies = stored.where("page_id % 7 = 0")
+    folder = run_folder(spark, "pages-with-copies")
+    for n in range(3):
+        stored = stored.unionByName(copies.withColumn("page_id", copies.page_id + 10_000 * (n + 1)))
+    stored.write.parquet(f"{folder}/pages.parquet")
+    pages = {r.page_id: (r.html or "").encode() for r in stored.collect()}
+    largest = {}
+    for page_id, payload in pages.items():
+        largest[payload] = max(page_id, largest.get(payload, page_id))
+    rows = query_archived_pages(spark, folder).collect()
+    assert len(rows) == len(pages) and len(largest) < len(pages)
+    for row in rows:
+        payload = pages[row.page_id]
+        first = largest[payload] if largest[payload] != row.page_id else None
+        assert tuple(row)[1:] == (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(),
+                                  "revisit" if first is not None else "response", first)
+
+
+def test_an_empty_table_makes_no_archive(spark, table):
+    files = write_archives(table([], "page_id long, url string, html string"), run_folder(spark, "test"))
+    assert files.count() == 0 and read_archives(files).count() == 0
+
+
+def test_paths_of_sparks_connectors_reach_their_store():
+    assert arrow_uri("s3a://bucket/folder/x") == "s3://bucket/folder/x"
+    assert arrow_uri("file:///tmp/x") == "file:///tmp/x" and arrow_uri("/tmp/x") == "/tmp/x" and arrow_uri("hdfs://a:1/x") == "hdfs://a:1/x"
