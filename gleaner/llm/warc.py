@@ -26,30 +26,18 @@ from collections.abc import Iterator
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.session import run_folder, stage
+from gleaner.sources.fs import store_of
 from gleaner.sources.tables import read_table
 
-#: Names that Spark's connectors have for stores which Arrow knows under another.
-SCHEMES = {"s3a": "s3", "s3n": "s3", "wasbs": "abfss"}
 MAGIC = b"\x1f\x8b\x08"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: The tables hold no time of capture, and every record needs a date.
 NO_DATE = "1970-01-01T00:00:00Z"
 
-def store_of(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path in Spark's notation, and the path there."""
-    return fs.FileSystem.from_uri(arrow_uri(path))
-
-
-def arrow_uri(path: str) -> str:
-    scheme, mark, rest = path.partition(":/")
-    return f"{SCHEMES.get(scheme, scheme)}{mark}{rest}"
-
-
 FILES = "path string, bytes bigint, records bigint"
 RECORDS = ("page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
            "payload_digest string, payload binary")

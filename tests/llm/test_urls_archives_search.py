@@ -13,8 +13,9 @@ import pytest
 
 from gleaner.llm.topk_search import top_k
 from gleaner.llm.url_filter import PAGE_RULES, build_trie, filter_urls, judge
-from gleaner.llm.warc import arrow_uri, parse_record, query_archived_pages, read_archives, records_between, write_archives
+from gleaner.llm.warc import parse_record, query_archived_pages, read_archives, records_between, write_archives
 from gleaner.session import run_folder
+from gleaner.sources.fs import arrow_uri
 from gleaner.sources.tables import read_table
 
 

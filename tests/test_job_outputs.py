@@ -15,7 +15,7 @@ from gleaner.functions.details import parse_engagement, pick_description, pick_s
 from gleaner.operators.upsert import listing_table, merge_cards, read_merged
 from gleaner.plans import capture_jobs, classify_jobs, export_jobs, taxonomy_jobs
 from gleaner.plans.listings import run_listings
-from gleaner.sources.csv import read_csv, write_csv
+from gleaner.sources.csv import read_csv, write_csv, write_csv_per, write_headers
 
 CARD_SCHEMA = ("list_id long, pos int, batch_no int, well_formed boolean, badge string, "
                "title string, price string, location string, time string, url string, "
@@ -47,6 +47,21 @@ def test_sold_run_writes_a_file_only_for_lists_with_sold_cards(spark, tmp_path):
     assert texts == ["﻿title,price,location,time,status,category\r\n"]
 
 
+def test_a_list_gets_one_complete_file_from_one_task(spark, tmp_path):
+    # Made-up rows, with a quoted field and a key that needs escaping in a folder name.
+    rows = spark.createDataFrame([(f"a/{i % 40}", i, f"t,{i}") for i in range(400)], "per string, i int, title string")
+    path = write_csv_per(rows.where("per <> 'a/7'"), str(tmp_path / "lists"), ["title"], "per", [F.col("i")])
+    write_headers(rows.where("per = 'a/7'"), path, ["title"], "per")
+    folders = {f: os.listdir(f"{path}/{f}") for f in os.listdir(path)}
+    assert set(folders) == {f"per=a%2F{i}" for i in range(40)}
+    assert sum(len(files) > 1 for files in folders.values()) < 8 and all(f.startswith("part-") for files in folders.values() for f in files)
+    text = "".join(open(f"{path}/per=a%2F3/{f}", encoding="utf-8-sig", newline="").read().removeprefix("title\r\n")
+                   for f in sorted(folders["per=a%2F3"]))
+    assert text == "".join(f'"t,{i}"\r\n' for i in range(3, 400, 40))
+    back = spark.read.option("header", True).csv(path)
+    assert {(r.per, r[0]) for r in back.collect()} == {(r.per, r.title) for r in rows.collect() if r.per != "a/7"}
+
+
 def test_taxonomy_run_counts_parsed_objects_per_batch(spark, tmp_path):
     titles, batches = taxonomy_jobs.run_taxonomy(spark, data_dir("sf0.001"), str(tmp_path / "t"))
     assert batches.agg(F.sum("titles")).first()[0] == titles.count()
