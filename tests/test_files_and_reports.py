@@ -8,6 +8,7 @@ import io
 import json
 import math
 import os
+import random
 import tempfile
 
 import pytest
@@ -86,6 +87,21 @@ def test_one_file_from_many_tasks(spark, tmp_path):
         write_csv(df, path, df.columns)
 
 
+def test_large_file_is_read_in_splits(spark, tmp_path):
+    # Made-up fields with line breaks, quotes and commas, also such as only other programs write.
+    odd = ["", '""', "a", '"a,b"', '"say ""hi"""', '"two\nlines"', '"cr\rhere"', '"crlf\r\n,"', " padded ", "é🙂", '5" wide',
+           '"\n\n"', '"\r\n""\r\n"', '"' + "long\n" * 90 + '"', '""""', '","']
+    choice = random.Random(1)
+    text = "".join(f"{i},{choice.choice(odd)},{choice.choice(odd)}\r\n" for i in range(3000))
+    path = tmp_path / "large.csv"
+    path.write_bytes(f"\ufeffi,title,note\r\n{text}".encode())
+    _, *expected = csv.reader(io.StringIO(path.read_text("utf-8-sig", newline=""), newline=""))
+    for split_bytes in (5_000, 60_000, 1 << 20):
+        parts = read_csv(spark, str(path), split_bytes=split_bytes)
+        assert parts.rdd.getNumPartitions() == -(-path.stat().st_size // split_bytes)
+        assert sorted([value or "" for value in r] for r in parts.collect()) == sorted(expected)
+
+
 def test_read_csv_requires_title(spark):
     df = spark.createDataFrame([("x",)], "name string")
     path = write_csv(df, f"{tempfile.mkdtemp(prefix='gleaner-csv-')}/x.csv", ["name"])
