@@ -128,3 +128,18 @@ def test_batch_cap_on_long_lists(spark):
     assert {b for l, b in accepted(False) if l == 2} == {0, 1, 2, 4, 5}
     capped = C.cap_list_batches(cards).where("list_id = 1").select("pos").distinct().count()
     assert capped == 42 * 24
+
+
+def test_lists_are_cut_without_moving_cards(spark):
+    # Made-up lists: one of 1,500 cards in three batches, one of a single card.
+    cards = spark.range(1500).selectExpr("1L AS list_id", "int(id) AS pos", "int(id div 500) AS batch_no").union(
+        spark.sql("SELECT 2L, 0, 0"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        capped = C.cap_list_batches(cards, stop_at_empty=False)
+        plan = capped._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert capped.groupBy("list_id").count().orderBy("list_id").collect() == [(1, 1000), (2, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
