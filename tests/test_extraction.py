@@ -187,3 +187,10 @@ def test_slim_details_equal_the_full_ones(spark):
     full = E.extract_details(caps).select("capture_id", "title", "location", "category")
     slim = E.extract_details_slim(caps).select("capture_id", "title", "location", "category")
     assert slim.count() == full.count() and slim.exceptAll(full).count() == 0
+
+
+def test_list_and_item_pages_go_to_python_a_few_at_a_time(spark):
+    pages = spark.createDataFrame([(1, LIST_PAGE)], "capture_id long, html string")
+    for read in (E.extract_cards, E.extract_details):
+        plan = read(pages)._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
