@@ -194,3 +194,9 @@ def test_list_and_item_pages_go_to_python_a_few_at_a_time(spark):
     for read in (E.extract_cards, E.extract_details):
         plan = read(pages)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
+def test_pages_read_by_path_go_to_python_a_few_at_a_time(spark):
+    pages = spark.createDataFrame([(1, LIST_PAGE)], "capture_id long, html string")
+    plan = E.extract_cards_by_path(pages)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
