@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from gleaner.functions.html import parse
 from gleaner.functions.urls import absolutize_item_url
 from gleaner.functions.xpath import Page, compile_path
 from gleaner.operators.cards import MULTI_LAYOUT, first_by, project_layout
-from gleaner.operators.extract import rows_of
+from gleaner.operators.extract import page_reader, rows_of
 from gleaner.session import run_folder, spread, stage
 from gleaner.sources.csv import run_stamp, write_csv
 from gleaner.sources.seeds import read_seed_urls
@@ -56,12 +55,8 @@ def card_reader(layout: PageLayout):
             cards.append({"href": node.attrs.get("href"), **texts})
         return cards
 
-    @F.pandas_udf("array<struct<" + ",".join(f"`{name}`:string" for name in names) + ">>")
-    def read(pages: pd.Series) -> pd.Series:
-        return pd.Series([[{name: card.get(name) for name in names} for card in cards_of(html)] for html in pages],
-                         index=pages.index)
-
-    return read
+    return page_reader(lambda html: [{name: card.get(name) for name in names} for card in cards_of(html)],
+                       "array<struct<" + ",".join(f"`{name}`:string" for name in names) + ">>")
 
 
 def harvest(seeds: DataFrame, captures: DataFrame, layout: PageLayout = PageLayout(),

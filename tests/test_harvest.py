@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gleaner.functions.html import parse
 from gleaner.functions.xpath import Page, compile_path
-from gleaner.plans.harvest import PageLayout, harvest, query_harvest_by_custom_paths
+from gleaner.plans.harvest import PageLayout, card_reader, harvest, query_harvest_by_custom_paths
 
 
 def made_up_page(draw: random.Random, depth: int = 0) -> str:
@@ -76,3 +76,9 @@ def test_stored_captures(spark, sf01):
     found = rows.collect()
     assert len(found) > 100 and len({r.item_url for r in found}) == len(found)
     assert sum(bool(r.description) for r in found) > 50 and len({r.scraped_at_utc for r in found}) == 1
+
+
+def test_harvested_pages_go_to_python_a_few_at_a_time(spark):
+    pages = spark.createDataFrame([("<a></a>",)], "html string")
+    plan = pages.select(card_reader(PageLayout())("html"))._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
