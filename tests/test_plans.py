@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from helpers import data_dir
 from gleaner.operators import cards as C
 from gleaner.plans import card_jobs, classify_jobs, listings, reports, taxonomy_jobs
+from gleaner.sources.tables import read_cards, read_details
 
 NATIVE = {
     "category_price_summary": reports.query_category_price_summary,
@@ -143,3 +144,8 @@ def test_lists_are_cut_without_moving_cards(spark):
         assert capped.groupBy("list_id").count().orderBy("list_id").collect() == [(1, 1000), (2, 1)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_stage_counts_leave_descriptions_alone(spark, sf001):
+    counts = listings.stage_counts(read_cards(spark, sf001, dedup=False), read_details(spark, sf001), "full")
+    assert "description" not in counts._jdf.queryExecution().executedPlan().toString()
