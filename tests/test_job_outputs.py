@@ -208,3 +208,13 @@ def test_digests_hold_links_to_all_sites(spark, sf01):
         assert digests[page.page_id].links_count == len(links) == len(set(links))
         others += len(links) - len(page.links)
     assert others > 100
+
+
+def test_classified_csv_keeps_line_breaks_as_written(spark, tmp_path):
+    # A made-up item whose fields hold both kinds of line break.
+    rows = spark.createDataFrame([("desk", "one\r\ntwo\nthree")], "title string, note string")
+    source = write_csv(rows, str(tmp_path / "in.csv"), rows.columns)
+    labels = spark.createDataFrame([], "label string, label_order int, n_seeds long, centroid array<double>")
+    vectors = spark.createDataFrame([], "vec_id long, title string, embedding array<double>")
+    target = classify_jobs.classify_csv(spark, source, str(tmp_path / "out.csv"), labels, vectors=vectors)
+    assert read_csv(spark, target).select("title", "note").collect() == rows.collect()
