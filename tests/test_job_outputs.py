@@ -218,3 +218,12 @@ def test_classified_csv_keeps_line_breaks_as_written(spark, tmp_path):
     vectors = spark.createDataFrame([], "vec_id long, title string, embedding array<double>")
     target = classify_jobs.classify_csv(spark, source, str(tmp_path / "out.csv"), labels, vectors=vectors)
     assert read_csv(spark, target).select("title", "note").collect() == rows.collect()
+
+
+def test_exported_listings_read_back_as_written(spark, tmp_path):
+    # A made-up listing with a CRLF in its title.
+    row = spark.createDataFrame([(1, False, 0, "one\r\ntwo", "1", "a", "b", "c", "d")],
+                                "list_id long, list_category_blank boolean, pos int, title string, price string, "
+                                "location string, time string, status string, category string")
+    path = export_jobs.export_listings_csv(row, str(tmp_path))
+    assert read_csv(spark, path).collect() == row.drop("list_id", "list_category_blank", "pos").collect()
