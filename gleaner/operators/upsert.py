@@ -45,28 +45,32 @@ def listing_history(cards: DataFrame) -> DataFrame:
 
     Of several cards at one instant, that with the largest (list_id, pos) counts. Changes are counted within
     chunks of time first, and a small table of chunks adds how many came before, so an item that is
-    seen all the time doesn't land in one task. The number of changes so far then names the period."""
+    seen all the time doesn't land in one task. The number of changes so far then names the period, which ends at
+    the sighting that follows its last one."""
     status = normalize_status("badge", BADGES_SOLD)
     seen = (cards.groupBy("url", "captured_at")
             .agg(F.max(F.struct("list_id", "pos", empty_if_null("price").alias("price"), status.alias("status"))).alias("s"))
             .select("url", "captured_at", F.struct("s.price", "s.status").alias("state"),
-                    F.floor(F.unix_seconds(F.col("captured_at").cast("timestamp")) / CHUNK_SECONDS).alias("chunk")))
+                    F.floor(F.unix_seconds(F.col("captured_at").cast("timestamp")) / CHUNK_SECONDS).alias("chunk"))
+            # The join below asks for this too, but of one side only; then Spark would shuffle the sightings twice.
+            .where(F.col("chunk").isNotNull()))
     inside = Window.partitionBy("url", "chunk").orderBy("captured_at")
     changed = F.coalesce(F.col("state") != F.lag("state").over(inside), F.lit(False)).cast("long")
-    seen = seen.withColumn("changed", changed)
+    seen = seen.withColumns({"changed": changed, "next": F.lead("captured_at").over(inside)})
     chunks = seen.groupBy("url", "chunk").agg(
         F.min_by("state", "captured_at").alias("first"), F.max_by("state", "captured_at").alias("last"),
-        F.sum("changed").alias("inner"))
+        F.sum("changed").alias("inner"), F.min("captured_at").alias("start"))
     in_order = Window.partitionBy("url").orderBy("chunk")
-    chunks = chunks.withColumn("new", F.coalesce(F.col("first") != F.lag("last").over(in_order), F.lit(True)).cast("long"))
+    chunks = chunks.withColumns({
+        "new": F.coalesce(F.col("first") != F.lag("last").over(in_order), F.lit(True)).cast("long"),
+        "next_start": F.lead("start").over(in_order)})
     before = F.sum(F.col("new") + F.col("inner")).over(in_order) - F.col("inner")
-    numbered = (seen.join(chunks.select("url", "chunk", before.alias("before")), ["url", "chunk"])
+    numbered = (seen.join(chunks.select("url", "chunk", "next_start", before.alias("before")), ["url", "chunk"])
                 .withColumn("period", F.col("before") + F.sum("changed").over(inside)))
     periods = numbered.groupBy("url", "period").agg(
-        F.min("captured_at").alias("valid_from"), F.first("state").alias("state"), F.count("*").alias("sightings"))
-    following = periods.select("url", (F.col("period") - 1).alias("period"), F.col("valid_from").alias("valid_to"))
-    return (periods.join(following, ["url", "period"], "left")
-            .select("url", "valid_from", "valid_to", "state.price", "state.status", "sightings"))
+        F.min("captured_at").alias("valid_from"), F.max_by(F.coalesce("next", "next_start"), "captured_at").alias("valid_to"),
+        F.first("state").alias("state"), F.count("*").alias("sightings"))
+    return periods.select("url", "valid_from", "valid_to", "state.price", "state.status", "sightings")
 
 
 #: What is worked out from the cards.
@@ -78,11 +82,12 @@ def merge_cards(spark: SparkSession, cards: DataFrame, table_dir: str, tables: t
     """Merge cards into the tables at ``table_dir`` (created on first use). Cards
     without URL are left out."""
     store = f"{table_dir.rstrip('/')}/cards"
-    new = (cards.where(has_url(cards)).select(*STORE_COLUMNS).dropDuplicates(["list_id", "pos"])
-           .withColumn("bucket", F.pmod(F.xxhash64("url"), F.lit(buckets)).cast("int")))
-    touched = [bucket for bucket, in new.select("bucket").distinct().collect()]
+    bucket = F.pmod(F.xxhash64("url"), F.lit(buckets)).cast("int").alias("bucket")
+    given = cards.where(has_url(cards)).select(*STORE_COLUMNS)
+    touched = [number for number, in given.select(bucket).distinct().collect()]
     if not touched:
         return
+    new = given.dropDuplicates(["list_id", "pos"]).select("*", bucket)
     if fs.exists(spark, store):
         stored = spark.read.parquet(store).where(F.col("bucket").isin(touched)).select("list_id", "pos")
         new = new.join(stored, ["list_id", "pos"], "left_anti").select(*STORE_COLUMNS, "bucket")
@@ -90,7 +95,7 @@ def merge_cards(spark: SparkSession, cards: DataFrame, table_dir: str, tables: t
     new.hint("rebalance", "bucket").write.partitionBy("bucket").mode("append").parquet(store)
     stored = spark.read.parquet(store).where(F.col("bucket").isin(touched))
     for name in tables:
-        (DERIVED[name](stored.drop("bucket")).withColumn("bucket", F.pmod(F.xxhash64("url"), F.lit(buckets)).cast("int"))
+        (DERIVED[name](stored.drop("bucket")).select("*", bucket)
          .hint("rebalance", "bucket").write.partitionBy("bucket").mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(f"{table_dir.rstrip('/')}/{name}"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from helpers import data_dir
 from gleaner.operators import cards as C
+from gleaner.operators.upsert import STORE_COLUMNS, listing_history
 from gleaner.plans import card_jobs, classify_jobs, listings, reports, taxonomy_jobs
 from gleaner.sources.tables import read_cards, read_details
 
@@ -52,6 +53,18 @@ def test_first_card_per_url_aggregates_before_the_shuffle(spark):
     assert "partial_min" in plan
 
 
+def test_history_reads_and_joins_the_sightings_once(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        history = listing_history(read_cards(spark, data_dir("sf0.01"), STORE_COLUMNS, dedup=False))
+        plan = history._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("FileScan") == 1
+    assert len(re.findall(r"(?:SortMerge|BroadcastHash|ShuffledHash)Join", plan)) == 1
+
+
 def test_scans_read_only_the_used_columns(spark):
     plan = plan_of(reports.query_category_price_summary(spark, data_dir("sf0.01")))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
